@@ -1,0 +1,52 @@
+"""Parallel scans of legacy table snapshots.
+
+A snapshot held as Parquet is split by Spark into byte ranges of its files.
+When a numeric split column is named, the scan is instead a union of range
+predicates over that column, the way a JDBC source is read: each range is a
+separate scan whose filter reaches the Parquet reader, so row groups outside
+the range are skipped when the snapshot is laid out by that column.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def range_bounds(lower: int, upper: int, num_ranges: int) -> list[tuple[int | None, int | None]]:
+    """Half-open [lo, hi) ranges covering ``lower..upper``; the first range is
+    open below and the last open above (None)."""
+    if num_ranges <= 1 or upper <= lower:
+        return [(None, None)]
+    step = max(1, -(-(upper - lower + 1) // num_ranges))
+    cuts = list(range(lower + step, upper + 1, step))
+    edges = [None] + cuts + [None]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def range_scan(spark: SparkSession, path: str, schema: T.StructType,
+               split_column: str | None = None, num_ranges: int = 8) -> DataFrame:
+    """Every row of the Parquet snapshot at ``path``, read in ranges of
+    ``split_column``; NULLs of the column are read by the first range."""
+    base = spark.read.schema(schema).parquet(path)
+    if not split_column:
+        return base
+    bounds = base.agg(F.min(split_column), F.max(split_column)).first()
+    if bounds is None or bounds[0] is None:
+        return base
+    parts = []
+    for lo, hi in range_bounds(int(bounds[0]), int(bounds[1]), num_ranges):
+        c = F.col(split_column)
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (c >= lo)
+        if hi is not None:
+            cond = cond & (c < hi)
+        if lo is None:
+            cond = cond | c.isNull()
+        parts.append(spark.read.schema(schema).parquet(path).where(cond))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

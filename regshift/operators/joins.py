@@ -1,7 +1,10 @@
 """Join helpers for size-checked broadcasts and skewed keys.
 
-* ``broadcast_if_bounded`` broadcasts a side only after counting it against a
-  row limit; beyond the limit the side is joined by shuffle.
+* ``small_side`` marks a side expected to be small (a dimension). It adds no
+  hint: Catalyst broadcasts it only when its estimated size is under
+  ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks the
+  real size at run time, and a larger side is joined by shuffle. A side
+  can be forced with ``broadcast_if_bounded``, which counts it first.
 * ``skew_join`` joins a large side whose few hot key values may hold a large
   share of its rows (a catch-all serial, a placeholder owner). Hot values are
   found from a sample; their rows are spread over ``buckets`` salt values and
@@ -25,6 +28,12 @@ MAX_HOT_KEYS = 256
 DEFAULT_BUCKETS = 64
 
 
+def small_side(df: DataFrame) -> DataFrame:
+    """A side expected to be small; broadcast is left to the size checks of
+    Catalyst and adaptive execution."""
+    return df
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
     if df.limit(max_rows + 1).count() <= max_rows:

@@ -13,7 +13,7 @@ from regshift.functions.labels import MIGRATING_ROLES
 from regshift.functions.mac import canonical_mac
 from regshift.functions.records import format_record
 from regshift.functions.rut import NON_PERSON_OWNER_TEXTS, canonical_rut, is_placeholder_owner
-from regshift.operators.joins import broadcast_if_bounded, skew_join
+from regshift.operators.joins import small_side, skew_join
 
 
 def filter_by_role(usuario: DataFrame, roles=MIGRATING_ROLES) -> DataFrame:
@@ -118,7 +118,7 @@ def unknown_dimension_references(devices: DataFrame, dims: dict[str, DataFrame])
     absent from its dimension. One scan of the devices, dimensions broadcast."""
     flagged = devices
     for column, dim in DEVICE_REFERENCES:
-        ids = broadcast_if_bounded(dims[dim].select(F.col("id").alias(f"_{column}_ok")).distinct())
+        ids = small_side(dims[dim].select(F.col("id").alias(f"_{column}_ok")).distinct())
         flagged = flagged.join(ids, F.col(column) == F.col(f"_{column}_ok"), "left")
     checks = F.array(*[
         F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regshift.functions.labels import MIGRATING_ROLES, interface_kind
 from regshift.functions.rut import CATCH_ALL_RUT, canonical_rut, is_placeholder_owner
 from regshift.operators.dimensions import with_new_role
-from regshift.operators.joins import broadcast_if_bounded, skew_join
+from regshift.operators.joins import small_side, skew_join
 from regshift.operators.keys import assign_dense_ids
 from regshift.operators.ordering import nulls_last_key, top_one
 from regshift.operators.quality import filter_by_role
@@ -138,7 +138,7 @@ def macs_of_devices(macs: DataFrame, devices: DataFrame, usuario: DataFrame,
                     tipo_interfaz: DataFrame) -> DataFrame:
     """MAC rows of every migrating device, with their interface kind."""
     kept = skew_join(macs, migrating_serials(devices, usuario), "serial", "left_semi")
-    types = broadcast_if_bounded(tipo_interfaz)
+    types = small_side(tipo_interfaz)
     return kept.join(types, "id_tipo_int", "left").select(
         "mac", "serial", "id_tipo_int", interface_kind(F.col("nom_tipo_int")).alias("kind")
     )

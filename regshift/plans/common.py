@@ -27,4 +27,4 @@ class RunFolder:
         """Write ``df`` once and return it read back (this also cuts its lineage)."""
         target = self.path(name)
         df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)

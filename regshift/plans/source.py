@@ -14,7 +14,7 @@ from regshift.functions.labels import interface_kind as kind_of, state_class
 from regshift.operators import dimensions as dims
 from regshift.operators import feed as feed_ops
 from regshift.operators import quality
-from regshift.operators.joins import broadcast_if_bounded
+from regshift.operators.joins import small_side
 from regshift.plans.common import RunFolder, open_snapshot
 from regshift.plans.feed import FEED_ACCEPTED_CTE
 
@@ -271,7 +271,7 @@ def interface_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interface kind and MAC count per interface id used by registered MACs."""
     snap = open_snapshot(spark, data_dir)
     counts = snap.macs.groupBy("id_tipo_int").agg(F.count("*").alias("n_macs"))
-    types = broadcast_if_bounded(snap.tipo_interfaz)
+    types = small_side(snap.tipo_interfaz)
     return counts.join(types, "id_tipo_int", "left").select(
         "id_tipo_int", kind_of(F.col("nom_tipo_int")).alias("kind"), "n_macs"
     )

@@ -324,3 +324,11 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated share of distinct registered MACs that the feed lists."""
     snap = open_snapshot(spark, data_dir)
     return quality.approx_feed_coverage(snap.macs, feed_ops.feed_macs(snap.feed_line))
+
+
+def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of people tied by shared serials or shared MACs."""
+    from regshift.operators.graph import identity_clusters
+
+    snap = open_snapshot(spark, data_dir)
+    return identity_clusters(snap.dispositivo_usuario, snap.macs)

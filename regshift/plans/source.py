@@ -332,3 +332,11 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     snap = open_snapshot(spark, data_dir)
     return identity_clusters(snap.dispositivo_usuario, snap.macs)
+
+
+def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy user rows linked into persons across RUT spellings, with a
+    learned name-agreement weight and the check-digit result."""
+    from regshift.operators.linkage import link_records
+
+    return link_records(open_snapshot(spark, data_dir).usuario)

@@ -148,7 +148,7 @@ def macs_not_in_feed(macs: DataFrame, listed: DataFrame) -> DataFrame:
     return macs.where(F.col("mac").isNotNull()).join(listed, "mac", "left_anti").select(*macs.columns)
 
 
-def approx_feed_coverage(macs: DataFrame, listed: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_feed_coverage(macs: DataFrame, listed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct registered MACs, those the feed lists, and the share."""
     registered = macs.select("mac").where(F.col("mac").isNotNull())
     flagged = registered.join(listed.withColumn("_listed", F.lit(True)), "mac", "left")

@@ -66,3 +66,15 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "src long, dst long")
     labels = {r["node"]: r["label"] for r in connected_components(edges).collect()}
     assert all(labels[i] == 1 for i in range(1, 61)) and labels[100] == labels[101] == 100
+
+
+def test_clusters_with_salted_hubs(spark, odd_dir):
+    spark.conf.set("regshift.skew.hotRows", "5")
+    spark.conf.set("regshift.skew.sampleFraction", "1.0")
+    try:
+        df = source.person_identity_clusters(spark, odd_dir)
+        got = {r["rut"]: (r["cluster"], r["size"]) for r in df.collect()}
+    finally:
+        spark.conf.unset("regshift.skew.hotRows")
+        spark.conf.unset("regshift.skew.sampleFraction")
+    assert got == brute_force(odd_dir)

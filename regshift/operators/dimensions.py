@@ -4,6 +4,10 @@ Labels that differ only in case map to one target row: distinct upper-cased
 labels are numbered 1..n in the order of the smallest legacy id carrying
 each. Dimension tables are small and fixed; their numbering uses one global
 ordering, and they are broadcast only after their size is checked.
+
+A target that already holds some labels is extended, not rebuilt: only the
+labels it lacks are added, numbered after its largest id, and legacy ids are
+re-keyed through the labels the target then holds.
 """
 
 from __future__ import annotations
@@ -29,6 +33,14 @@ TARGET_DIMENSIONS = {
     "estadodispositivo": "estado",
     "estadousuario": "estado",
 }
+# Label column of each target dimension table.
+LABEL_COLUMN = {
+    "tipousuario": "tipo",
+    "tipodispositivo": "tipo",
+    "marca": "marca",
+    "estadodispositivo": "descripcion",
+    "estadousuario": "descripcion",
+}
 
 
 def conform_labels(dim: DataFrame, id_col: str = "id", label_col: str = "nombre") -> DataFrame:
@@ -72,6 +84,50 @@ def load_dimensions(legacy: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def missing_labels(dim: DataFrame, held: DataFrame, id_col: str = "id",
+                   label_col: str = "nombre") -> DataFrame:
+    """Upper-cased legacy labels that ``held`` (column ``label``) lacks:
+    label, min_id and first_label, as ``conform_labels`` gives them."""
+    have = held.select("label").where(F.col("label").isNotNull()).distinct()
+    return conform_labels(dim, id_col, label_col).join(have, "label", "left_anti").select(
+        "label", "min_id", "first_label")
+
+
+def extend_dimension(dim: DataFrame, held: DataFrame, with_class: bool) -> DataFrame:
+    """Rows to append to a target dimension holding ``held`` (id, label):
+    id, label, nombre for each label it lacks, numbered after its largest id
+    in the order of the label's smallest legacy id."""
+    top = held.agg(F.max("id")).first()[0] or 0
+    numbered = missing_labels(dim, held).withColumn(
+        "id", F.lit(top).cast("long") + F.row_number().over(Window.orderBy("min_id", "label")).cast("long"))
+    nombre = state_class(F.col("first_label")) if with_class else F.lit(None).cast("string")
+    return numbered.select("id", "label", nombre.alias("nombre"))
+
+
+def extend_dimensions(legacy: dict[str, DataFrame], held: dict[str, DataFrame]) -> DataFrame:
+    """Rows to append to all five target dimensions, as (table_name, id,
+    label, nombre). ``held`` maps each target table to its (id, label) rows;
+    an empty frame stands for an empty table."""
+    parts = []
+    for target, source in TARGET_DIMENSIONS.items():
+        rows = extend_dimension(legacy[source], held[target], with_class=source == "estado")
+        parts.append(rows.select(F.lit(target).alias("table_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def crosswalk_to(dim: DataFrame, target: DataFrame, id_col: str = "id",
+                 label_col: str = "nombre") -> DataFrame:
+    """legacy_id -> new_id through the upper-cased label and the (id, label)
+    rows a target dimension holds; the smallest id wins if a label repeats."""
+    ids = target.groupBy("label").agg(F.min("id").alias("new_id"))
+    return dim.select(F.col(id_col).alias("legacy_id"), F.upper(label_col).alias("label")).join(
+        small_side(ids), "label"
+    ).select("legacy_id", "new_id")
+
+
 def user_state_lookup(estado: DataFrame) -> DataFrame:
     """Per legacy state row: its class and the user state id of that class
     (the smallest new state id whose class matches)."""

@@ -115,8 +115,7 @@ class Migration:
     def stage_dimensions(self) -> list[str]:
         legacy = {name: getattr(self.snap, name) for name in dims.LEGACY_DIMENSIONS}
         rows = self._save("dimensions", "rows", dims.load_dimensions(legacy))
-        label_column = {"tipousuario": "tipo", "tipodispositivo": "tipo", "marca": "marca",
-                        "estadodispositivo": "descripcion", "estadousuario": "descripcion"}
+        label_column = dims.LABEL_COLUMN
         for table, label in label_column.items():
             part = rows.where(F.col("table_name") == table)
             cols = [F.col("id"), F.col("label").alias(label)]
@@ -176,8 +175,11 @@ class Migration:
         rows = owned.unionByName(placeholder_rows)
         per_serial = top_one(rows, ["serial"], ["rut", "id_estado", "id_marca", "id_tipo_disp"],
                              ["id_estado", "id_marca", "id_tipo_disp"])
-        for column, dim in (("id_estado", "estado"), ("id_marca", "marca"), ("id_tipo_disp", "tipo_dispositivo")):
-            xwalk = small_side(dims.crosswalk(getattr(s, dim)).select(
+        # Foreign keys are re-keyed through the dimension rows the target holds.
+        for column, dim, table in (("id_estado", "estado", "estadodispositivo"), ("id_marca", "marca", "marca"),
+                                   ("id_tipo_disp", "tipo_dispositivo", "tipodispositivo")):
+            held = self.target(table).select("id", F.col(dims.LABEL_COLUMN[table]).alias("label"))
+            xwalk = small_side(dims.crosswalk_to(getattr(s, dim), held).select(
                 F.col("legacy_id").alias(column), F.col("new_id").alias(f"new_{column}")))
             per_serial = per_serial.join(xwalk, column, "left")
         unknown = F.lit(False)

@@ -304,14 +304,18 @@ def user_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five target dimension tables; each is also appended to its table
-    in a fresh target store."""
+    """The five target dimension tables, loaded into a fresh target store."""
+    return load_dimensions_into(spark, data_dir, RunFolder(spark, "dimensions").path("target"))
+
+
+def load_dimensions_into(spark: SparkSession, data_dir: str, target_root: str) -> DataFrame:
+    """Add the legacy labels that the dimension tables of the target store at
+    ``target_root`` lack (all of them for a new store) and return the five
+    tables as (table_name, id, label, nombre)."""
     from regshift.sources.target_store import TargetStore
 
     snap = open_snapshot(spark, data_dir)
-    rows = dims.load_dimensions(_legacy_dims(snap))
-    store = TargetStore(spark, RunFolder(spark, "dimensions").path("target"))
-    return store.append_dimensions(rows)
+    return TargetStore(spark, target_root).extend_dimensions(_legacy_dims(snap))
 
 
 def macs_not_in_feed(spark: SparkSession, data_dir: str) -> DataFrame:

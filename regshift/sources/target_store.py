@@ -66,17 +66,24 @@ class TargetStore:
 
     # Dimension tables.
 
+    def dimension_labels(self, table: str) -> DataFrame:
+        """(id, label) rows a target dimension table holds; none when it does
+        not exist yet."""
+        from regshift.operators.dimensions import LABEL_COLUMN
+
+        if not self.exists(table):
+            return self.spark.createDataFrame([], "id bigint, label string")
+        return self.read(table).select("id", F.col(LABEL_COLUMN[table]).alias("label"))
+
     def append_dimensions(self, rows: DataFrame) -> DataFrame:
         """Append (table_name, id, label, nombre) rows to the five dimension
         tables and return what they then hold, in the same shape."""
-        from regshift.operators.dimensions import TARGET_DIMENSIONS
+        from regshift.operators.dimensions import LABEL_COLUMN, TARGET_DIMENSIONS
 
-        label_column = {"tipousuario": "tipo", "tipodispositivo": "tipo", "marca": "marca",
-                        "estadodispositivo": "descripcion", "estadousuario": "descripcion"}
         out = None
         for table in TARGET_DIMENSIONS:
             part = rows.where(F.col("table_name") == table)
-            label = label_column[table]
+            label = LABEL_COLUMN[table]
             cols = [F.col("id"), F.col("label").alias(label)]
             if label == "descripcion":
                 cols.append(F.col("nombre"))
@@ -87,3 +94,13 @@ class TargetStore:
             )
             out = shaped if out is None else out.unionByName(shaped)
         return out
+
+    def extend_dimensions(self, legacy: dict[str, DataFrame]) -> DataFrame:
+        """Add the legacy labels each dimension table lacks, numbered after
+        its largest id, and return what the tables then hold. Running it
+        again over the same legacy tables appends nothing."""
+        from regshift.operators.dimensions import TARGET_DIMENSIONS, extend_dimensions
+
+        held = {table: self.dimension_labels(table) for table in TARGET_DIMENSIONS}
+        rows = extend_dimensions(legacy, held)
+        return self.append_dimensions(rows)

@@ -55,8 +55,10 @@ def star_edges(groups: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, label) with label the smallest node of the node's component."""
     checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    # Both directions of every edge from one pass over ``edges``.
+    directed = F.array(F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
+                       F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = edges.select(F.explode(directed).alias("_e")).select("_e.src", "_e.dst").distinct().checkpoint()
     labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")) \
         .withColumnRenamed("src", "node").checkpoint()
     total = labels.agg(F.sum("label")).first()[0]
@@ -79,7 +81,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def identity_clusters(devices: DataFrame, macs: DataFrame) -> DataFrame:
     """(rut, cluster, size) for every person in a cluster of two or more."""
-    labels = connected_components(star_edges(tie_groups(devices, macs)))
+    checkpoint_root(devices.sparkSession)
+    # Memberships feed both sides of the anchor join; they are computed once.
+    groups = tie_groups(devices, macs).checkpoint()
+    labels = connected_components(star_edges(groups))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").where(F.col("size") >= 2).select(
         F.col("node").alias("rut"), F.col("label").alias("cluster"), "size")

@@ -102,8 +102,10 @@ class Migration:
     def stage_feed(self) -> list[str]:
         lines = self.snap.feed_line
         self._save("feed", "quarantine", feed_ops.rejected_lines(lines))
-        self._save("feed", "feed_macs", feed_ops.feed_macs(lines))
         allow = self._save("feed", "allow_list", feed_ops.last_wins(lines))
+        # The allow-list has one row per accepted MAC, so its keys are the
+        # distinct feed MACs; no second pass over the lines is needed.
+        self._save("feed", "feed_macs", allow.select("mac"))
         held = (self.target("macs").select("mac") if _fs_exists(self.spark, self._path("target", "macs"))
                 else self.spark.createDataFrame([], "mac string"))
         split = self._save("feed", "allow_split", feed_ops.split_known(allow, held))

@@ -14,7 +14,7 @@ from regshift.operators import cleanup, reconcile, reports
 from regshift.operators import feed as feed_ops
 from regshift.plans.common import RunFolder, open_snapshot
 from regshift.plans.feed import FEED_ACCEPTED_CTE
-from regshift.sources.delimited import write_report
+from regshift.sources.delimited import read_report, write_report
 from regshift.sources.target_store import TargetStore
 
 USER_COLUMNS = cleanup.USER_COLUMNS
@@ -59,6 +59,13 @@ WHERE rn = 1
 
 EXPIRED_USERS_SQL = f"SELECT {_UCOLS} FROM target_usuario WHERE fechatermino < DATE '2015-08-31'"
 
+DELIMITED_REPORT_SINK_SQL = """
+SELECT concat_ws(';', coalesce(CAST(rut AS VARCHAR), 'None'), coalesce(CAST(idtipousuario AS VARCHAR), 'None'),
+                 coalesce(CAST(idestadousuario AS VARCHAR), 'None'), coalesce(CAST(fechainicio AS VARCHAR), 'None'),
+                 coalesce(CAST(fechatermino AS VARCHAR), 'None')) AS value
+FROM target_usuario WHERE fechatermino < DATE '2015-08-31'
+"""
+
 ENTITY_TOTALS_SQL = """
 SELECT 'users' AS entity, count(*) AS n FROM target_usuario
 UNION ALL SELECT 'devices', count(DISTINCT idequipo) FROM target_usuariosequipos
@@ -219,6 +226,16 @@ def expired_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def delimited_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expired-users list as its report file holds it: written as
+    ';'-separated lines (rut, role, state, start, end; ISO dates, NULL as
+    None, no header) and read back, one row per line in column ``value``."""
+    _, users, _, _ = _target(spark, data_dir)
+    run = RunFolder(spark, "report-sink")
+    path = write_report(cleanup.expired(users), run.path("usuarios_vencidos"), USER_LIST_FIELDS)
+    return read_report(spark, path)
+
+
 def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of users, linked devices and MACs."""
     _, users, links, macs = _target(spark, data_dir)

@@ -35,6 +35,7 @@ CASES = [
     (target.devices_without_macs, target.DEVICES_WITHOUT_MACS_SQL, ["idequipo", "n_links"]),
     (target.prune_unreferenced, target.PRUNE_UNREFERENCED_SQL, U),
     (target.rename_devices, target.RENAME_DEVICES_SQL, ["iddispositivo", "new_name"]),
+    (target.delimited_report_sink, target.DELIMITED_REPORT_SINK_SQL, ["value"]),
 ]
 
 

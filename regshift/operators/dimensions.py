@@ -93,6 +93,21 @@ def missing_labels(dim: DataFrame, held: DataFrame, id_col: str = "id",
         "label", "min_id", "first_label")
 
 
+def missing_dimension_labels(legacy: dict[str, DataFrame], held: dict[str, DataFrame]) -> DataFrame:
+    """Per target dimension table, the upper-cased legacy labels it does not
+    hold yet: (table_name, label, min_id, first_label). ``legacy`` maps each
+    legacy table name to its rows, ``held`` each target table to its (id,
+    label) rows."""
+    parts = [
+        missing_labels(legacy[source], held[target]).select(F.lit(target).alias("table_name"), "*")
+        for target, source in TARGET_DIMENSIONS.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def extend_dimension(dim: DataFrame, held: DataFrame, with_class: bool) -> DataFrame:
     """Rows to append to a target dimension holding ``held`` (id, label):
     id, label, nombre for each label it lacks, numbered after its largest id

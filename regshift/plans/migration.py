@@ -20,16 +20,19 @@ over rows):
 7. ``reports``    statistics, expired users, users over the device limit.
 8. ``unlisted``   owners of registered MACs the allow-list lacks.
 
-Every stage writes its outputs as Parquet under the run folder, then a
-marker. Later stages read those outputs back, which cuts the lineage, and a
-rerun over the same folder skips finished stages. Each table is written by
-exactly one stage into its own folder with overwrite semantics, so a stage
-interrupted half-way is redone without loading any row twice.
+Every stage attempt writes its outputs as Parquet into a fresh attempt
+folder under the run folder, then commits by writing a marker named after
+the attempt. Later stages read the committed outputs back, which cuts the
+lineage, and a rerun over the same folder skips committed stages. A stage
+interrupted half-way is redone in a new attempt folder; the outputs of the
+interrupted attempt are never read (nor deleted), so no row is loaded
+twice and nothing an earlier run wrote is removed.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +49,14 @@ from regshift.operators.ordering import top_one
 from regshift.operators.owners import OWNER_COLUMNS, unlisted_mac_owners
 from regshift.plans.common import RunFolder, open_snapshot
 from regshift.sources.delimited import write_delimited, write_report
-from regshift.sources.target_store import _fs_exists
 
 STAGES = ("feed", "dimensions", "users", "devices", "macs", "reconcile", "reports", "unlisted")
+# Stage that loads each final target table.
+TABLE_STAGE = {
+    "tipousuario": "dimensions", "tipodispositivo": "dimensions", "marca": "dimensions",
+    "estadodispositivo": "dimensions", "estadousuario": "dimensions",
+    "usuario": "users", "equipo": "reconcile", "usuariosequipos": "reconcile", "macs": "reconcile",
+}
 USER_LIST_FIELDS = ["rut", "idtipousuario", "idestadousuario", "fechainicio", "fechatermino"]
 
 
@@ -61,41 +69,63 @@ class Migration:
         self.folder = RunFolder(spark, "migration", root)
         self.root = self.folder.root
         self.log: list[tuple[str, str, bool]] = []
+        self.attempts: dict[str, str] = {}
         self.seconds: dict[str, float] = {}
 
     # Storage of stage outputs.
 
+    def _attempt(self, stage: str) -> str:
+        """Attempt folder name of a stage: the committed one, else the one
+        this run writes into."""
+        if stage not in self.attempts:
+            committed = self._committed(stage)
+            self.attempts[stage] = committed or f"attempt-{uuid.uuid4().hex[:12]}"
+        return self.attempts[stage]
+
     def _path(self, stage: str, name: str) -> str:
-        return f"{self.root}/{stage}/{name}"
+        return f"{self.root}/{stage}/{self._attempt(stage)}/{name}"
 
     def _marker(self, stage: str) -> str:
-        return f"{self.root}/_done/{stage}"
+        return f"{self.root}/_done/{stage}-{self._attempt(stage)}"
+
+    def _committed(self, stage: str) -> str | None:
+        """Attempt folder name of the stage's committed marker, if any."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_done/{stage}-attempt-*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern)
+        names = sorted(str(st.getPath().getParent().getName()) for st in (found or []))
+        return names[0][len(stage) + 1:] if names else None
 
     def done(self, stage: str) -> bool:
-        return _fs_exists(self.spark, self._marker(stage) + "/_SUCCESS")
+        return self._committed(stage) is not None
 
     def _save(self, stage: str, name: str, df: DataFrame) -> DataFrame:
         path = self._path(stage, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def out(self, stage: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(stage, name))
 
+    def _target_path(self, table: str) -> str:
+        return self._path(TABLE_STAGE[table], f"target/{table}")
+
     def target(self, table: str) -> DataFrame:
-        return self.out("target", table)
+        return self.spark.read.parquet(self._target_path(table))
 
     def _load(self, table: str, df: DataFrame) -> DataFrame:
         """Write one final target table (parents are always loaded first)."""
         from regshift import schemas
 
         schema = schemas.TARGET_TABLES[table]
-        return self._save("target", table, df.select(*[F.col(f.name).cast(f.dataType) for f in schema]))
+        return self._save(TABLE_STAGE[table], f"target/{table}",
+                          df.select(*[F.col(f.name).cast(f.dataType) for f in schema]))
 
     def _finish(self, stage: str, outputs: list[str]) -> None:
         rows = [(stage, o) for o in outputs] or [(stage, "")]
         self.spark.createDataFrame(rows, "stage string, output string").coalesce(1).write.mode(
-            "overwrite").parquet(self._marker(stage))
+            "errorifexists").parquet(self._marker(stage))
 
     # Stages.
 
@@ -106,12 +136,12 @@ class Migration:
         # The allow-list has one row per accepted MAC, so its keys are the
         # distinct feed MACs; no second pass over the lines is needed.
         self._save("feed", "feed_macs", allow.select("mac"))
-        held = (self.target("macs").select("mac") if _fs_exists(self.spark, self._path("target", "macs"))
+        held = (self.target("macs").select("mac") if self.done(TABLE_STAGE["macs"])
                 else self.spark.createDataFrame([], "mac string"))
         split = self._save("feed", "allow_split", feed_ops.split_known(allow, held))
         for name, flag in (("macs_exists", True), ("macs_not_exists", False)):
             write_delimited(split.where(F.col("known") == flag).select("mac", "hostname"),
-                            self._path("feed", name + ".txt"), mode="overwrite")
+                            self._path("feed", name + ".txt"))
         return ["quarantine", "feed_macs", "allow_list", "allow_split"]
 
     def stage_dimensions(self) -> list[str]:
@@ -304,7 +334,7 @@ class Migration:
                 continue
             for r in self.spark.read.parquet(self._marker(stage)).collect():
                 output = r["output"]
-                path = self._path("target", output[7:]) if output.startswith("target/") else self._path(stage, output)
+                path = self._path(stage, output)
                 counts.append(self.spark.read.parquet(path).agg(F.count("*").alias("rows")).select(
                     F.lit(stage).alias("stage"), F.lit(output).alias("output"), "rows",
                     F.lit(ran.get(stage, False)).alias("ran")))

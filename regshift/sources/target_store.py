@@ -1,9 +1,8 @@
 """The target database as a folder of Parquet tables.
 
 Tables are only ever appended to, parents before children, and each write
-is one atomic job commit. A stage of the migration is marked finished by a
-marker written after all its tables, so an interrupted run can resume from
-the last finished stage without appending any row twice.
+is one atomic job commit: a failed append leaves no rows behind, and
+nothing already in a table is rewritten or deleted.
 """
 
 from __future__ import annotations
@@ -51,19 +50,6 @@ class TargetStore:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(table))
 
-    # Stage markers.
-
-    def _marker(self, stage: str) -> str:
-        return f"{self.root}/_stages/{stage}"
-
-    def stage_done(self, stage: str) -> bool:
-        return _fs_exists(self.spark, self._marker(stage) + "/_SUCCESS")
-
-    def mark_stage(self, stage: str, tables: list[str]) -> None:
-        marker = self.spark.createDataFrame([(stage, t) for t in tables] or [(stage, "")],
-                                            "stage string, table_name string")
-        marker.coalesce(1).write.mode("overwrite").parquet(self._marker(stage))
-
     # Dimension tables.
 
     def dimension_labels(self, table: str) -> DataFrame:

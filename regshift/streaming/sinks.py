@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 
 def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch to ``folder/batch_id=<id>``."""
+    """foreachBatch function writing each batch to a new folder
+    ``folder/batch_id=<id>/attempt=<unique>``; a replayed batch adds an
+    attempt holding the same rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(
+            f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     return write
 
@@ -32,7 +36,8 @@ def stream_reader(spark: SparkSession, schema, path: str, files_per_batch: int |
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The row of each key from the latest batch that changed it."""
+    """The row of each key from the latest batch that changed it (attempts
+    of one batch hold the same rows, so any of them will do)."""
     updates = spark.read.parquet(folder)
-    latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
+    latest = F.max_by(F.struct(*values), F.struct("batch_id", "attempt")).alias("_v")
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

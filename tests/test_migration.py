@@ -84,3 +84,18 @@ def test_resume_loads_every_row_once(spark, odd_dir, migrated):
         a, b = full.target(table), resumed.target(table)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_interrupted_stage_is_redone_without_touching_its_leftovers(spark, odd_dir, migrated):
+    full, _ = migrated
+    first = migration.Migration(spark, odd_dir)
+    first.run(stop_after="devices")
+    # A made-up half-written attempt of the next stage: MAC rows without a commit marker.
+    leftover = f"{first.root}/macs/attempt-interrupted/macs"
+    full.out("macs", "macs").limit(5).write.parquet(leftover)
+    resumed = migration.Migration(spark, odd_dir, root=first.root)
+    resumed.run()
+    assert spark.read.parquet(leftover).count() == 5
+    for table in ("equipo", "usuariosequipos", "macs"):
+        a, b = full.target(table), resumed.target(table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table

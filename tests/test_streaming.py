@@ -12,6 +12,7 @@ from regshift.plans import streams
 from regshift.sources.tables import Snapshot
 from regshift.streaming.allowlist import run_allowlist_stream
 from regshift.streaming.registrations import run_registration_check
+from regshift.streaming.sinks import batch_writer, latest_per_key
 from tests.conftest import assert_same
 
 
@@ -53,3 +54,17 @@ def test_registration_stream_resumes_without_double_counting(spark, odd_dir):
     _arrive(snap.macs, source, range(2, 6))
     df = run_registration_check(spark, source, listed, root, files_per_batch=2)
     assert_same(df, streams.MAC_REGISTRATION_STREAM_CHECK_SQL, odd_dir, ["mac", "n_rows", "n_serials"])
+
+
+def test_replayed_batch_adds_an_attempt_and_counts_once(spark):
+    folder = tempfile.mkdtemp(prefix="regshift-batches-") + "/updates"
+    write = batch_writer(folder)
+    # Made-up per-MAC updates; batch 1 is written twice, as after a restart.
+    first = spark.createDataFrame([("aa", "h1", 1), ("bb", "h2", 2)], "mac string, hostname string, n_lines bigint")
+    second = spark.createDataFrame([("aa", "h3", 3)], "mac string, hostname string, n_lines bigint")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    got = {tuple(r) for r in latest_per_key(spark, folder, ["mac"], ["hostname", "n_lines"]).collect()}
+    assert got == {("aa", "h3", 3), ("bb", "h2", 2)}
+    assert spark.read.parquet(folder).where("batch_id = 1").select("attempt").distinct().count() == 2

@@ -330,6 +330,39 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_feed_coverage(snap.macs, feed_ops.feed_macs(snap.feed_line))
 
 
+# Reachability over the star edges; it lists every reachable pair, so it
+# only suits snapshots with small clusters (the job itself does not).
+PERSON_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE owners AS (
+    SELECT DISTINCT serial, TRY_CAST(t AS BIGINT) AS person
+    FROM (SELECT serial, regexp_replace(rut, '^\s+|\s+$', '', 'g') AS t FROM dispositivo_usuario)
+    WHERE regexp_full_match(t, '[0-9]+')
+),
+people AS (
+    SELECT serial, person FROM owners
+    WHERE person IS NOT NULL AND person NOT IN (0, 11111111, 22222222, 44444444)
+),
+memberships AS (
+    SELECT 's' AS kind, serial AS key, person FROM people WHERE serial <> ''
+    UNION
+    SELECT 'm', m.mac, p.person FROM macs m JOIN people p ON p.serial = m.serial WHERE m.mac IS NOT NULL
+),
+anchors AS (SELECT kind, key, min(person) AS anchor FROM memberships GROUP BY kind, key),
+edges AS (
+    SELECT m.person AS a, x.anchor AS b FROM memberships m JOIN anchors x USING (kind, key)
+    UNION SELECT x.anchor, m.person FROM memberships m JOIN anchors x USING (kind, key)
+),
+reach(node, label) AS (
+    SELECT DISTINCT a, a FROM edges
+    UNION
+    SELECT e.b, r.label FROM reach r JOIN edges e ON e.a = r.node
+),
+labels AS (SELECT node, min(label) AS cluster FROM reach GROUP BY node),
+sizes AS (SELECT cluster, count(*) AS size FROM labels GROUP BY cluster)
+SELECT l.node AS rut, l.cluster, s.size FROM labels l JOIN sizes s USING (cluster) WHERE s.size >= 2
+"""
+
+
 def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of people tied by shared serials or shared MACs."""
     from regshift.operators.graph import identity_clusters

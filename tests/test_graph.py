@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from regshift.plans import source
+from tests.conftest import assert_same
 
 # All ties between people, as pairs, computed by DuckDB (fine at test scale).
 TIES_SQL = """
@@ -78,3 +79,10 @@ def test_clusters_with_salted_hubs(spark, odd_dir):
         spark.conf.unset("regshift.skew.hotRows")
         spark.conf.unset("regshift.skew.sampleFraction")
     assert got == brute_force(odd_dir)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_clusters_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(source.person_identity_clusters(spark, data_dir), source.PERSON_IDENTITY_CLUSTERS_SQL,
+                data_dir, ["rut", "cluster", "size"])

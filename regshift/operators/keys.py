@@ -4,7 +4,10 @@ A global ``row_number`` would sort every row in one task. Instead rows are
 range-partitioned on the ordering columns and sorted within partitions; the
 result is checkpointed so that the sampled range boundaries cannot change on
 re-evaluation; each partition's row count gives it an offset, and a row's id
-is its partition offset plus its position in the partition.
+is its partition offset plus its position in the partition. The number of
+ranges starts at ``spark.sql.shuffle.partitions`` and adaptive execution
+merges small neighbours, so on a cluster that setting should be sized for
+the largest keyed table (about its bytes / 128 MB).
 """
 
 from __future__ import annotations
@@ -24,14 +27,13 @@ def assign_dense_ids(df: DataFrame, order: list[Column | str], id_col: str = "id
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = {o for o in order if isinstance(o, str)}
     full_order = list(order) + [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
-    ranged = (
-        df.repartitionByRange(n, *full_order)
-        .sortWithinPartitions(*full_order)
-        .checkpoint(eager=True)
-    )
+    # Without a fixed count, adaptive execution merges adjacent small ranges
+    # (order is kept); offsets below come from the partitions as written.
+    ranged = df.repartitionByRange(num_partitions, *full_order) if num_partitions else \
+        df.repartitionByRange(*full_order)
+    ranged = ranged.sortWithinPartitions(*full_order).checkpoint(eager=True)
     tagged = ranged.withColumn("_kpid", F.spark_partition_id()).withColumn(
         "_kpos", F.monotonically_increasing_id()
     )

@@ -41,12 +41,20 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return df
 
 
+# Hot values already estimated, by plan of the counted key column. A join's
+# result never depends on the hot list (only its speed does), so a list
+# reused after the data changed is harmless.
+_HOT_CACHE: dict[tuple, list] = {}
+_HOT_CACHE_SIZE = 64
+
+
 def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
                fraction: float | None = None, seed: int = 17) -> list:
     """Key values whose estimated row count reaches ``min_rows``.
 
     Counts come from a seeded sample, so the list is bounded by
-    ``MAX_HOT_KEYS`` and costs one pass of map-side counting.
+    ``MAX_HOT_KEYS`` and costs one pass of map-side counting; a job asking
+    again for the same column of the same input reuses the list.
     """
     conf = df.sparkSession.conf
     min_rows = min_rows or int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
@@ -54,6 +62,9 @@ def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
     sampled = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=seed)
+    cache_key = (sampled.semanticHash(), min_rows, fraction)
+    if cache_key in _HOT_CACHE:
+        return list(_HOT_CACHE[cache_key])
     threshold = max(1, int(min_rows * min(fraction, 1.0)))
     rows = (
         sampled.groupBy(key).count()
@@ -62,7 +73,11 @@ def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    return [r[0] for r in rows]
+    hot = [r[0] for r in rows]
+    if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
+        _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
+    _HOT_CACHE[cache_key] = hot
+    return list(hot)
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", *,

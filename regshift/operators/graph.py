@@ -86,5 +86,6 @@ def identity_clusters(devices: DataFrame, macs: DataFrame) -> DataFrame:
     groups = tie_groups(devices, macs).checkpoint()
     labels = connected_components(star_edges(groups))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").where(F.col("size") >= 2).select(
+    # A giant component's label is a hot key of ``labels``.
+    return skew_join(labels, sizes, "label").where(F.col("size") >= 2).select(
         F.col("node").alias("rut"), F.col("label").alias("cluster"), "size")

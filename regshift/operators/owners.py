@@ -19,7 +19,8 @@ def first_owner_per_serial(devices: DataFrame, users: DataFrame) -> DataFrame:
     Reducing devices and users to one row per serial before MACs are joined
     keeps the MAC join many-to-one, whatever a serial's MAC count.
     """
-    owners = devices.select("serial", "rut").join(
+    owners = skew_join(
+        devices.select("serial", "rut"),
         users.select("rut", "nom1", "nom2", "apep", "apem", "fecha_ini", "fecha_fin", "id_tipo_us"),
         "rut",
     )

@@ -101,7 +101,8 @@ def link_users_devices(devices: DataFrame, target_users: DataFrame) -> DataFrame
     real = devices.where(~is_placeholder_owner(F.col("rut")))
     pairs = real.select("serial", canonical_rut(F.col("rut")).alias("rut")).where(F.col("rut").isNotNull())
     first_user = target_users.groupBy("rut").agg(F.min("id").alias("idusuario"))
-    return pairs.distinct().join(first_user, "rut").select("serial", "rut", "idusuario")
+    # The catch-all owner may hold a large share of all devices.
+    return skew_join(pairs.distinct(), first_user, "rut").select("serial", "rut", "idusuario")
 
 
 def catch_all_user_id(target_users: DataFrame, catch_all: int = CATCH_ALL_RUT) -> int | None:

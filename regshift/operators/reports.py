@@ -27,9 +27,14 @@ def users_by_role(users: DataFrame) -> DataFrame:
 
 
 def devices_by_role(links: DataFrame, users: DataFrame) -> DataFrame:
-    """Links to present users, counted by the user's role."""
+    """Links to present users, counted by the user's role.
+
+    Links are counted per user first (map-side), so a user holding very many
+    devices reaches the join as one row.
+    """
     owners = users.select(F.col("id").alias("idusuario"), "idtipousuario")
-    return links.join(owners, "idusuario").groupBy("idtipousuario").agg(F.count("*").alias("n"))
+    per_user = links.groupBy("idusuario").agg(F.count("*").alias("n"))
+    return per_user.join(owners, "idusuario").groupBy("idtipousuario").agg(F.sum("n").cast("long").alias("n"))
 
 
 def macs_by_interface(macs: DataFrame) -> DataFrame:

@@ -38,18 +38,22 @@ def tie_groups(devices: DataFrame, macs: DataFrame) -> DataFrame:
         .where(F.col("person").isNotNull() & ~F.col("person").isin(*NON_PERSON_RUTS))
         .distinct()
     )
+    # A group is named by a fixed two-character kind prefix and its serial or MAC.
     by_serial = owners.where(F.col("serial") != "").select(
-        F.struct(F.lit("s").alias("kind"), F.col("serial").alias("key")).alias("group"), "person")
+        F.concat(F.lit("s:"), F.col("serial")).alias("group"), "person")
     mac_serials = macs.where(F.col("mac").isNotNull()).select("mac", "serial").distinct()
     by_mac = skew_join(mac_serials, owners, "serial").select(
-        F.struct(F.lit("m").alias("kind"), F.col("mac").alias("key")).alias("group"), "person").distinct()
+        F.concat(F.lit("m:"), F.col("mac")).alias("group"), "person").distinct()
     return by_serial.unionByName(by_mac)
 
 
 def star_edges(groups: DataFrame) -> DataFrame:
-    """(src, dst) edges from every member to its group's smallest member."""
+    """(src, dst) edges from every member to its group's smallest member.
+
+    A group holding a large share of all memberships is salted in the join.
+    """
     anchors = groups.groupBy("group").agg(F.min("person").alias("anchor"))
-    return groups.join(anchors, "group").select(F.col("person").alias("src"), F.col("anchor").alias("dst"))
+    return skew_join(groups, anchors, "group").select(F.col("person").alias("src"), F.col("anchor").alias("dst"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:

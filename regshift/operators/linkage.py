@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regshift.functions.rut import trim_space
+from regshift.operators.joins import skew_join
 from regshift.operators.ordering import top_one
 
 # Letters folded when comparing names: accented lower-case vowels, ü and ñ.
@@ -83,7 +84,10 @@ def link_records(usuario: DataFrame) -> DataFrame:
         .withColumnRenamed("name_key", "person_name")
     blocks = keyed.groupBy("person_key").agg(F.count("*").alias("n_rows"),
                                              F.count_distinct("rut").alias("n_forms"))
-    scored = rows.join(dominant, "person_key", "left").join(blocks, "person_key", "left").withColumn(
+    # Both are one row per person key, over the same keys; rows meet them in
+    # one join, salted in case one key holds a large share of all rows.
+    per_person = dominant.join(blocks, "person_key")
+    scored = skew_join(rows, per_person, "person_key", "left").withColumn(
         "name_agrees", F.col("name_key") == F.col("person_name"))
     m, u = _learn(scored, name_counts)
     agree_w, disagree_w = math.log2(m / u), math.log2((1 - m) / (1 - u))

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regshift.functions.labels import ENABLED_CLASS
-from regshift.functions.rut import canonical_rut, is_placeholder_owner
+from regshift.functions.rut import is_placeholder_owner
 from regshift.operators import cleanup, reconcile, registry, reports
 from regshift.operators import dimensions as dims
 from regshift.operators import feed as feed_ops

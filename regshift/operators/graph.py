@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regshift.functions.rut import trim_space
-from regshift.operators.joins import hot_values, skew_join
+from regshift.operators.joins import hot_counts, skew_join
 from regshift.session import checkpoint_root
 
 # RUT values that do not stand for a person in identity clusters.
@@ -66,14 +66,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")) \
         .withColumnRenamed("src", "node").checkpoint()
     total = labels.agg(F.sum("label")).first()[0]
-    hubs = hot_values(both, "src")
+    hubs = hot_counts(both, "src")
     for _ in range(max_rounds):
         offers = skew_join(both, labels.withColumnRenamed("node", "src"), "src", hot=hubs) \
             .groupBy("dst").agg(F.min("label").alias("offer")).withColumnRenamed("dst", "node")
         taken = labels.join(offers, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
         parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = skew_join(taken, parents, "label", "left", hot=hot_values(labels, "label")).select(
+        jumped = skew_join(taken, parents, "label", "left", hot=hot_counts(labels, "label")).select(
             "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
         new_total = jumped.agg(F.sum("label")).first()[0]
         labels = jumped

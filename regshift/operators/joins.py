@@ -7,9 +7,10 @@
   can be forced with ``broadcast_if_bounded``, which counts it first.
 * ``skew_join`` joins a large side whose few hot key values may hold a large
   share of its rows (a catch-all serial, a placeholder owner). Hot values are
-  found from a sample; their rows are spread over ``buckets`` salt values and
-  the other side's rows for those values are copied to every salt, so no
-  single task receives a hot key whole. Other keys join as usual.
+  found from a sample; each one's rows are spread over salt values, as many
+  as its estimated size needs, and the other side's rows for it are copied
+  to every salt, so no single task receives a hot key whole. Other keys join
+  as usual.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ DEFAULT_HOT_ROWS = 1_000_000
 SAMPLE_FRACTION_SETTING = "regshift.skew.sampleFraction"
 DEFAULT_SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 256
+# Salt buckets of a hot value when its row count is not estimated, and the
+# most any hot value is spread over.
 DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 65_536
 
 
 def small_side(df: DataFrame) -> DataFrame:
@@ -44,17 +48,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 # Hot values already estimated, by plan of the counted key column. A join's
 # result never depends on the hot list (only its speed does), so a list
 # reused after the data changed is harmless.
-_HOT_CACHE: dict[tuple, list] = {}
+_HOT_CACHE: dict[tuple, dict] = {}
 _HOT_CACHE_SIZE = 64
 
 
-def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
-               fraction: float | None = None, seed: int = 17) -> list:
-    """Key values whose estimated row count reaches ``min_rows``.
+def hot_counts(df: DataFrame, key: str, min_rows: int | None = None,
+               fraction: float | None = None, seed: int = 17) -> dict:
+    """Key values whose estimated row count reaches ``min_rows``, each with
+    its estimated row count (largest first).
 
-    Counts come from a seeded sample, so the list is bounded by
+    Counts come from a seeded sample, so the result is bounded by
     ``MAX_HOT_KEYS`` and costs one pass of map-side counting; a job asking
-    again for the same column of the same input reuses the list.
+    again for the same column of the same input reuses it.
     """
     conf = df.sparkSession.conf
     min_rows = min_rows or int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
@@ -64,8 +69,9 @@ def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
         sampled = sampled.sample(fraction=fraction, seed=seed)
     cache_key = (sampled.semanticHash(), min_rows, fraction)
     if cache_key in _HOT_CACHE:
-        return list(_HOT_CACHE[cache_key])
-    threshold = max(1, int(min_rows * min(fraction, 1.0)))
+        return dict(_HOT_CACHE[cache_key])
+    scale = min(fraction, 1.0)
+    threshold = max(1, int(min_rows * scale))
     rows = (
         sampled.groupBy(key).count()
         .where(F.col("count") >= threshold)
@@ -73,32 +79,57 @@ def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    hot = [r[0] for r in rows]
+    counts = {r[0]: int(r[1] / scale) for r in rows}
     if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
         _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
-    _HOT_CACHE[cache_key] = hot
-    return list(hot)
+    _HOT_CACHE[cache_key] = counts
+    return dict(counts)
+
+
+def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
+               fraction: float | None = None, seed: int = 17) -> list:
+    """Key values whose estimated row count reaches ``min_rows``, largest first."""
+    return list(hot_counts(df, key, min_rows, fraction, seed))
+
+
+def bucket_counts(counts: dict, rows_per_bucket: int, max_buckets: int = MAX_BUCKETS) -> dict:
+    """Salt buckets per hot value: about ``rows_per_bucket`` estimated rows
+    each, at least 2 and at most ``max_buckets``."""
+    return {v: min(max_buckets, max(2, -(-n // rows_per_bucket))) for v, n in counts.items()}
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", *,
-              hot: list | None = None, buckets: int = DEFAULT_BUCKETS,
+              hot: list | dict | None = None, buckets: int | None = None,
               min_hot_rows: int | None = None) -> DataFrame:
     """Equi-join ``big`` (left) with ``small`` on one column ``key``.
 
     Supports inner, left, left_semi and left_anti joins. ``hot`` lists the
-    hot key values; when omitted they are estimated from ``big``.
+    hot key values, or maps each to its estimated row count; when omitted it
+    is estimated from ``big``. Each hot value is spread over ``buckets``
+    salts when given, else over enough salts for about the hot-row threshold
+    of rows each (so a value holding a third of a huge table still reaches
+    many tasks); the other side's rows for that value are copied per salt.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     if hot is None:
-        hot = hot_values(big, key, min_rows=min_hot_rows)
+        hot = hot_counts(big, key, min_rows=min_hot_rows)
     if not hot:
         return big.join(small, key, how)
+    if buckets is not None or not isinstance(hot, dict):
+        per_value = {v: buckets or DEFAULT_BUCKETS for v in hot}
+    else:
+        conf = big.sparkSession.conf
+        rows_per_bucket = min_hot_rows or int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        per_value = bucket_counts(hot, rows_per_bucket)
     salt = "_skew_salt"
-    big_hot: Column = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
-    salted_big = big.withColumn(salt, F.when(big_hot, spread).otherwise(F.lit(0)))
-    small_hot: Column = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    copies = F.when(small_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn(salt, F.explode(copies.cast("array<bigint>")))
+    pairs = [c for v, b in per_value.items() for c in (F.lit(v), F.lit(b))]
+    # Salt count of the row's key: NULL for keys that are not hot.
+    n_salts = F.element_at(F.create_map(*pairs), F.col(key)) if pairs else F.lit(None)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), n_salts.cast("long"))
+    salted_big = big.withColumn(salt, F.coalesce(spread, F.lit(0).cast("long")))
+    small_n = F.element_at(F.create_map(*pairs), F.col(key))
+    copies = F.when(F.col(key).isNotNull() & small_n.isNotNull(),
+                    F.sequence(F.lit(0).cast("long"), small_n.cast("long") - 1)).otherwise(F.array(F.lit(0).cast("long")))
+    salted_small = small.withColumn(salt, F.explode(copies))
     return salted_big.join(salted_small, [key, salt], how).drop(salt)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from regshift.operators.joins import hot_values, skew_join
+from regshift.operators.joins import bucket_counts, hot_counts, hot_values, skew_join
 from tests.conftest import rows_of
 
 
@@ -31,3 +31,26 @@ def test_hot_values_finds_the_hot_key(spark):
     assert hot_values(big, "k", min_rows=100, fraction=1.0) == ["hot"]
     assert hot_values(big, "k", min_rows=100, fraction=1.0) == ["hot"]
     assert hot_values(big, "k", min_rows=10_000, fraction=1.0) == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_estimated_buckets_equal_plain_join(spark, how):
+    big, small = _sides(spark)
+    want = rows_of(big.join(small, "k", how))
+    assert rows_of(skew_join(big, small, "k", how, min_hot_rows=50)) == want
+    assert rows_of(skew_join(big, small, "k", how, hot={"hot": 420, "a": 1})) == want
+
+
+def test_long_keys_with_estimated_buckets(spark):
+    # Made-up numeric keys: one value far above 32-bit range, one hot small value.
+    big = spark.createDataFrame([(7, i) for i in range(300)] + [(2**40, 1), (None, 2)], "k bigint, v int")
+    small = spark.createDataFrame([(7, "x"), (2**40, "y"), (None, "n")], "k bigint, s string")
+    want = rows_of(big.join(small, "k", "left"))
+    assert rows_of(skew_join(big, small, "k", "left", hot={7: 300, 2**40: 1}, min_hot_rows=10)) == want
+
+
+def test_bucket_counts_follow_estimates(spark):
+    assert bucket_counts({"a": 10, "b": 1_000, "c": 10**12}, rows_per_bucket=100, max_buckets=4096) == \
+        {"a": 2, "b": 10, "c": 4096}
+    big, _ = _sides(spark)
+    assert hot_counts(big, "k", min_rows=100, fraction=1.0) == {"hot": 420}

@@ -3,12 +3,12 @@
 A tie group (all owners of one serial, or all owners of the serials one MAC
 is registered on) is never expanded into all pairs: each member gets one
 edge to the group's smallest member, which keeps the same connectivity with
-as many edges as memberships. Components are then found by min-label
-propagation with pointer jumping: every round a node takes the smallest
-label among itself and its neighbours, then the label of its label. Each
-round's labels are checkpointed, and the loop stops when the label sum no
-longer falls. Hub nodes, which can hold a large share of all edges, are
-joined through ``skew_join``.
+as many edges as memberships.
+
+Components are found by contraction. Each round, every node hooks onto its
+smallest neighbour, the hooks are followed to their roots by pointer jumping,
+and the edges are rewritten between roots, so whole trees merge at once and
+the graph left to work on shrinks. Rounds end when no edge is left.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regshift.functions.rut import trim_space
-from regshift.operators.joins import hot_counts, skew_join
-from regshift.session import checkpoint_root
+from regshift.operators.joins import skew_join
+from regshift.session import checkpoint_root, saved
 
 # RUT values that do not stand for a person in identity clusters.
 NON_PERSON_RUTS = (0, 11111111, 22222222, 44444444)
@@ -56,31 +56,46 @@ def star_edges(groups: DataFrame) -> DataFrame:
     return skew_join(groups, anchors, "group").select(F.col("person").alias("src"), F.col("anchor").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label) with label the smallest node of the node's component."""
-    checkpoint_root(edges.sparkSession)
-    # Both directions of every edge from one pass over ``edges``.
-    directed = F.array(F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
-                       F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = edges.select(F.explode(directed).alias("_e")).select("_e.src", "_e.dst").distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")) \
-        .withColumnRenamed("src", "node").checkpoint()
-    total = labels.agg(F.sum("label")).first()[0]
-    hubs = hot_counts(both, "src")
-    for _ in range(max_rounds):
-        offers = skew_join(both, labels.withColumnRenamed("node", "src"), "src", hot=hubs) \
-            .groupBy("dst").agg(F.min("label").alias("offer")).withColumnRenamed("dst", "node")
-        taken = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = skew_join(taken, parents, "label", "left", hot=hot_counts(labels, "label")).select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        new_total = jumped.agg(F.sum("label")).first()[0]
-        labels = jumped
-        if new_total == total:
-            break
-        total = new_total
-    return labels
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follow (node, parent) hooks to their roots; each step halves the way left."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+        jumped = saved(parents.join(above, "parent").select(
+            "node", F.col("above").alias("parent"), (F.col("above") != F.col("parent")).alias("moved")))
+        parents = jumped.select("node", "parent")
+        if jumped.where("moved").isEmpty():
+            return parents
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) with label the smallest node of the node's component.
+
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type. A node
+    named only by an edge to itself is a component of its own; edges with a
+    NULL end are left out; repeated edges change nothing. The number of rounds
+    grows with the logarithm of the component size, whatever its shape.
+    """
+    ends = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    left = saved(ends.select("src", "dst").distinct())
+    levels = []
+    while not levels or not left.isEmpty():
+        directed = F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
+                           F.struct(F.col("dst").alias("node"), F.col("src").alias("other")))
+        hooks = left.select(F.explode(directed).alias("_e")).select("_e.*") \
+            .groupBy("node").agg(F.min("other").alias("other")) \
+            .select("node", F.least("node", "other").alias("parent"))
+        roots = _roots(saved(hooks))
+        levels.append(roots)
+        between = left.join(roots.select(F.col("node").alias("src"), F.col("parent").alias("a")), "src") \
+            .join(roots.select(F.col("node").alias("dst"), F.col("parent").alias("b")), "dst") \
+            .where(F.col("a") != F.col("b"))
+        left = saved(between.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
+    labels = levels.pop()
+    while levels:
+        above = labels.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+        labels = levels.pop().join(above, "parent", "left").select(
+            "node", F.coalesce("above", "parent").alias("parent"))
+    return labels.withColumnRenamed("parent", "label")
 
 
 def identity_clusters(devices: DataFrame, macs: DataFrame) -> DataFrame:

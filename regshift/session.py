@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job relies on; all of them can be changed on a
 # live session.
@@ -90,3 +90,15 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path for one run of one job."""
     return f"{output_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    This cuts its lineage: a lost executor costs no earlier step again. Unlike
+    a checkpoint, the rows read back bring no derived constraints along, which
+    would slow the planning of loops that join their own results.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/saved-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

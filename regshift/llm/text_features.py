@@ -49,12 +49,8 @@ def measure(texts: pa.Array) -> np.ndarray:
     n_runs = np.bincount(text_of_run, minlength=len(count))
     columns.append(1 - _distinct(runs, text_of_run, len(count)) / np.maximum(n_runs, 1) * (n_runs > 0) - (n_runs == 0))
 
-    # A line starts at a text's first word and at the first word after a line feed.
-    feeds = np.cumsum(np.concatenate([[0], data == 10]))
-    line = np.ones(len(starts), bool)
-    line[1:] = (feeds[starts[1:]] != feeds[starts[:-1]]) | (text_of_word[1:] != text_of_word[:-1])
-    heads = np.flatnonzero(line)
-    n_lines = _sums(line, first)
+    heads = words.line_heads(data, starts, first)
+    n_lines = np.bincount(text_of_word[heads], minlength=len(count))
     if len(heads):
         place = np.arange(len(hashes)) - np.repeat(heads, np.diff(np.append(heads, len(hashes))))
         line_hash = np.add.reduceat(words.mix(hashes + place.astype(np.uint64)), heads)

@@ -82,6 +82,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return np.add.reduceat(hashed, heads)
 
 
+def line_heads(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The index of the first word of every line that has one; lines end at line feeds."""
+    feeds = np.cumsum(np.concatenate([[0], data == 10]))
+    head = np.ones(len(starts), bool)
+    head[1:] = feeds[starts[1:]] != feeds[starts[:-1]]
+    head[first[:-1][first[:-1] < first[1:]]] = True
+    return np.flatnonzero(head)
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Every shingle of ``k`` words and the index of its text, in text order, repeats kept."""
     counts = np.diff(first)

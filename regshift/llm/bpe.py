@@ -170,7 +170,7 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFr
 
 
 def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFrame:
-    """(id, n_tokens, ids_sha256, text): the text that ``token_ids`` stand for, special tokens included.
+    """(id, token_ids, n_tokens, ids_sha256, text): the text that ``token_ids`` stand for, special tokens included.
 
     ``ids_sha256`` is a digest of the ids as little-endian 32-bit integers, to compare runs by.
     The vocabulary's strings are joined by single spaces, word ends and lower case as they are in it.
@@ -185,10 +185,10 @@ def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> Dat
             for start in range(0, batch.num_rows, 256):
                 rows = [ids[a:b] for a, b in zip(at[start : start + 256], at[start + 1 : start + 257], strict=False)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(start, 256), pa.array([len(row) for row in rows], pa.int64()),
+                    batch.column("id").slice(start, 256), column.slice(start, 256), pa.array([len(row) for row in rows], pa.int64()),
                     pa.array([hashlib.sha256(row.tobytes()).hexdigest() for row in rows]), pa.array([vocabulary.decode(row) for row in rows], pa.string()),
-                ], ["id", "n_tokens", "ids_sha256", "text"])
+                ], ["id", "token_ids", "n_tokens", "ids_sha256", "text"])
 
     kind = encoded.schema[id_column].dataType.simpleString()
     return encoded.select(F.col(id_column).alias("id"), "token_ids") \
-        .mapInArrow(run, f"id {kind}, n_tokens long, ids_sha256 string, text string").withColumnRenamed("id", id_column)
+        .mapInArrow(run, f"id {kind}, token_ids array<int>, n_tokens long, ids_sha256 string, text string").withColumnRenamed("id", id_column)

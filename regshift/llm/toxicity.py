@@ -181,6 +181,28 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1] / spread)
 
 
+class Scorer:
+    """A model with a bounded memory of word weights, one for each task."""
+
+    def __init__(self, model: ToxicityModel | None):
+        self.model = model
+        self.known: dict[str, float] = {}
+
+    def __call__(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
+        """The text's toxicity and its toxic passages."""
+        if not self.model:
+            return 0.0, []
+        if len(self.known) > 200_000:
+            self.known.clear()
+        weights = []
+        for word in WORD.findall((text or "").lower()):
+            if (weight := self.known.get(word)) is None:
+                weight = self.known[word] = self.model.weight(word)
+            weights.append(weight)
+        passages = self.model.passages(weights) if weights and max(weights) > 0 else []
+        return self.model.probability(sum(evidence for _, _, evidence in passages)), passages
+
+
 def score(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id") -> DataFrame:
     """(id, toxicity, passages) of every document.
 
@@ -193,27 +215,28 @@ def score(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id
     kind = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("evidence", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value, {}
+        scorer = Scorer(shared.value)
         for batch in batches:
             for piece in words.pieces(batch):
-                scores, found = [], []
-                for text in piece.column("text").to_pylist():
-                    spans = []
-                    if model:
-                        weights = []
-                        for word in WORD.findall((text or "").lower()):
-                            if (weight := known.get(word)) is None:
-                                weight = known[word] = model.weight(word)
-                            weights.append(weight)
-                        spans = model.passages(weights) if weights and max(weights) > 0 else []
-                    scores.append(model.probability(sum(x[2] for x in spans)) if model else 0.0)
-                    found.append([{"start": a, "end": b, "evidence": c} for a, b, c in spans])
-                if len(known) > 200_000:
-                    known.clear()
-                yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(scores, pa.float64()), pa.array(found, pa.list_(kind))],
+                found = [scorer(text) for text in piece.column("text").to_pylist()]
+                passages = [[{"start": a, "end": b, "evidence": c} for a, b, c in spans] for _, spans in found]
+                yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array([x for x, _ in found], pa.float64()), pa.array(passages, pa.list_(kind))],
                                                  ["id", "toxicity", "passages"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text")) \
         .mapInArrow(run, f"id {id_type}, toxicity double, passages array<struct<start:int,end:int,evidence:double>>") \
         .withColumnRenamed("id", id_column)
+
+
+def reject(docs: DataFrame, model: ToxicityModel | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, whose ``text`` has a toxicity under ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            for piece in words.pieces(batch):
+                yield piece.filter(pa.array([scorer(text)[0] < least for text in piece.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

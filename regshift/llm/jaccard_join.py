@@ -8,11 +8,12 @@ first ``n - ceil(t * n) + 1`` (its prefix) to be compared. Steps:
    rare buckets first.
 2. Collapse documents with the same prefix and set size into one group, and list
    groups by prefix shingle.
-3. Pair each group of a list with the list's first group, expand the pairs to
-   their distinct member sets and verify them on the whole sets. This joins most
-   copies of one text with as many pairs as copies.
-4. Pair what is still apart: groups of one list in different components, whose
-   sizes and bit signatures leave room for the threshold. Verify these, too.
+3. Pair each group of a list with the list's first group. Pairs whose sizes and shared
+   prefix shingles leave room for the threshold are expanded to their distinct member
+   sets and verified on the whole sets. This joins most copies of one text with as many
+   pairs as copies.
+4. Pair what is still apart: members of one list in different components, filtered
+   by size, bit signature and shared prefix shingles. Verify these, too.
 
 Equal sets are one member from the start, and a pair whose ends are already
 connected is never built, so thousands of copies cost thousands of rows, not
@@ -129,6 +130,16 @@ def _room_for_overlap(percent: int) -> Column:
     return (100 + percent) * (sizes - differ) >= 2 * percent * sizes
 
 
+def _prefixes_allow(common: Column, a: Column, b: Column, percent: int) -> Column:
+    """False if ``common`` shingles in both prefixes are too few for sets of sizes ``a`` and ``b``.
+
+    Of the prefix that ends first in the global order, every shared shingle is in the other, too; the
+    overlap can only grow by what its set has after it.
+    """
+    rest = F.ceil(F.greatest(a, b) * percent / 100) - 1
+    return (100 + percent) * (common + rest) >= percent * (a + b)
+
+
 def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents connected by links of at least ``percent`` % similarity.
 
@@ -147,30 +158,32 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     members = saved(filled.groupBy("print_a", "print_b").agg(
         F.min("doc_id").alias("node"), F.first("n").alias("n"), F.xxhash64(F.first("prefix")).alias("prefix_hash")))
     groups = filled.groupBy("n", F.xxhash64("prefix").alias("prefix_hash")).agg(
-        F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
-    listed = groups.select(F.explode("prefix").alias("shingle"), "group", "n", "prefix_hash")
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("group").alias("leader")).where("groups > 1")
-    lists = saved(listed.join(shared.drop("groups"), "shingle"))
+        F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), (F.min("print_a") != F.max("print_a")).alias("varied"))
+    listed = groups.select(F.explode("prefix").alias("shingle"), "group", "varied")
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("group").alias("leader"), F.max("varied").alias("varied"))
+    lists = saved(listed.drop("varied").join(shared.where("groups > 1 OR varied").select("shingle", "leader"), "shingle"))
 
     group_nodes = members.groupBy("n", "prefix_hash").agg(F.min("node").alias("group"))
     grouped = members.join(group_nodes, ["n", "prefix_hash"])
     within = grouped.where("node != group").select(F.col("group").alias("src"), F.col("node").alias("dst"))
-    leads = lists.where("group != leader").select("leader", "group").distinct()
-    sizes = grouped.select("group", "node", "n")
-    led = leads.join(sizes, "group").withColumnsRenamed({"node": "dst", "n": "n_dst"}) \
-        .join(sizes.where("node = group").select(F.col("group").alias("leader"), F.col("n").alias("n_src")), "leader") \
-        .where(_sizes_fit(F.col("n_src"), F.col("n_dst"), percent)).select(F.col("leader").alias("src"), "dst")
+    prefixes = filled.select(F.col("doc_id").alias("group"), "n", "prefix")
+    leads = lists.where("group != leader").select("leader", "group").distinct() \
+        .join(prefixes, "group").withColumnsRenamed({"n": "n_b", "prefix": "b"}) \
+        .join(prefixes.withColumnRenamed("group", "leader"), "leader") \
+        .where(_sizes_fit(F.col("n"), F.col("n_b"), percent) & _prefixes_allow(F.size(F.array_intersect("prefix", "b")), F.col("n"), F.col("n_b"), percent))
+    led = leads.select("leader", "group").join(grouped.select("group", "node"), "group").select(F.col("leader").alias("src"), F.col("node").alias("dst"))
     links = saved(_verified(saved(led.union(within).distinct()), docs, k, percent))
     labels = connected_components(links)
 
-    apart = lists.join(grouped.select("group", "node"), "group").join(labels, "node", "left") \
+    apart = lists.join(grouped.select("group", "node", "n"), "group").join(labels, "node", "left") \
         .select("shingle", "node", "n", F.coalesce("label", "node").alias("label"))
     mixed = apart.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     signed = saved(apart.join(mixed.select("shingle"), "shingle", "left_semi").join(
         filled.select(F.col("doc_id").alias("node"), *(F.col("signature")[i].alias(f"bits_{i}") for i in range(SIGNATURE_LONGS))), "node"))
     rest = signed.alias("l").join(signed.alias("r"), F.expr("l.shingle = r.shingle AND l.label < r.label")
                                   & _sizes_fit(F.col("l.n"), F.col("r.n"), percent) & _room_for_overlap(percent)) \
-        .select(F.col("l.node").alias("src"), F.col("r.node").alias("dst")).distinct()
+        .groupBy(F.col("l.node").alias("src"), F.col("r.node").alias("dst"), F.col("l.n").alias("a"), F.col("r.n").alias("b")).count() \
+        .where(_prefixes_allow(F.col("count"), F.col("a"), F.col("b"), percent)).select("src", "dst")
     more = saved(_verified(saved(rest), docs, k, percent))
     if not more.isEmpty():
         labels = connected_components(links.union(more))

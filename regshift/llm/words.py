@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text is worked on in pieces of about this many bytes, which bounds the memory of a task.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _POSITIONS = 64
 

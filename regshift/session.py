@@ -20,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Batches sent to Python end at this size, so long texts can't fill a task's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 OUTPUT_DIR_SETTING = "regshift.output.dir"

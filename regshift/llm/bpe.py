@@ -15,7 +15,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +147,39 @@ def _shared_file(spark: SparkSession, path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(name: str) -> Vocabulary:
+    """The vocabulary of a shared file, read once by each worker process."""
+    return Vocabulary.read(SparkFiles.get(name))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(_vocabulary(name))
+    for batch in batches:
+        for piece in words.pieces(batch):
+            ids = [encoder.encode(text or "") for text in piece.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))], ["id", "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    vocabulary = _vocabulary(name)
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            piece = batch.slice(start, 256)
+            column = piece.column("token_ids")
+            ids, at = column.values.to_numpy(zero_copy_only=False).astype("<u4"), column.offsets.to_numpy()
+            rows = [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                piece.column("id"), column, pa.array([len(row) for row in rows], pa.int64()),
+                pa.array([hashlib.sha256(row.tobytes()).hexdigest() for row in rows]), pa.array([vocabulary.decode(row) for row in rows], pa.string()),
+            ], ["id", "token_ids", "n_tokens", "ids_sha256", "text"])
+
+
+_DECODED_COLUMNS = "token_ids array<int>, n_tokens long, ids_sha256 string, text string"
+
+
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFrame:
     """(id, token_ids) of every whole text, without added start or end tokens.
 
@@ -154,19 +187,9 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFr
     written out in a text get their own ids. Null, empty and blank texts have no ids. Other columns are ignored.
     """
     name = _shared_file(docs.sparkSession, tokenizer)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary.read(SparkFiles.get(name)))
-        for batch in batches:
-            for piece in words.pieces(batch):
-                ids = [encoder.encode(text or "") for text in piece.column("text").to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))], ["id", "token_ids"])
-
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(run, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_column)
+        .mapInArrow(lambda batches: _encoded(batches, name), f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFrame:
@@ -176,19 +199,14 @@ def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> Dat
     The vocabulary's strings are joined by single spaces, word ends and lower case as they are in it.
     """
     name = _shared_file(encoded.sparkSession, tokenizer)
+    kind = encoded.schema[id_column].dataType.simpleString()
+    return encoded.select(F.col(id_column).alias("id"), F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids")) \
+        .mapInArrow(lambda batches: _decoded(batches, name), f"id {kind}, {_DECODED_COLUMNS}").withColumnRenamed("id", id_column)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.read(SparkFiles.get(name))
-        for batch in batches:
-            column = batch.column("token_ids")
-            ids, at = column.values.to_numpy().astype("<u4"), column.offsets.to_numpy()
-            for start in range(0, batch.num_rows, 256):
-                rows = [ids[a:b] for a, b in zip(at[start : start + 256], at[start + 1 : start + 257], strict=False)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(start, 256), column.slice(start, 256), pa.array([len(row) for row in rows], pa.int64()),
-                    pa.array([hashlib.sha256(row.tobytes()).hexdigest() for row in rows]), pa.array([vocabulary.decode(row) for row in rows], pa.string()),
-                ], ["id", "token_ids", "n_tokens", "ids_sha256", "text"])
 
-    kind = encoded.schema[id_column].dataType.simpleString()
-    return encoded.select(F.col(id_column).alias("id"), "token_ids") \
-        .mapInArrow(run, f"id {kind}, token_ids array<int>, n_tokens long, ids_sha256 string, text string").withColumnRenamed("id", id_column)
+def encode_and_decode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFrame:
+    """The columns of ``decode`` for the texts that ``encode`` takes, in one pass of one worker process a task."""
+    name = _shared_file(docs.sparkSession, tokenizer)
+    kind = docs.schema[id_column].dataType.simpleString()
+    return docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text")) \
+        .mapInArrow(lambda batches: _decoded(_encoded(batches, name), name), f"id {kind}, {_DECODED_COLUMNS}").withColumnRenamed("id", id_column)

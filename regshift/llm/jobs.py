@@ -46,8 +46,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text they decode to."""
-    encoded = bpe.encode(read(spark, folder, "documents"), tokenizer_file())
-    return bpe.decode(encoded, tokenizer_file()).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return bpe.encode_and_decode(read(spark, folder, "documents"), tokenizer_file()).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, their number and digest, and the text that they decode to."""
-    return bpe.decode(bpe.encode(docs, jobs.tokenizer_file()), jobs.tokenizer_file())
+    return bpe.encode_and_decode(docs, jobs.tokenizer_file())
 
 
 STAGES = [

@@ -4,7 +4,8 @@ Each node of a tree cuts the vectors in half along the line between two random
 centres. The forest is fitted on a bounded sample; every vector is then sent down all
 trees. A query walks all trees at once: one priority queue holds the branches not yet
 taken, those whose cuts it lies farthest inside of first, and gives the leaves to
-visit. The vectors in these leaves are compared with the query exactly.
+visit. The vectors in these leaves are compared with the query exactly, the most
+promising leaves first: what they hold sets the score that all others have to beat.
 
 How many leaves a query needs depends on the data: few where vectors form clusters,
 many where they are spread evenly. It is measured: for a few queries, the true
@@ -31,6 +32,8 @@ LEAF_ROWS = 800
 #: Queries whose true neighbours set the number of leaves to visit.
 PROBES = 100
 PROBE_RECALL = 0.96
+#: Leaves searched first; from the others only vectors that beat the best found there are taken.
+FIRST_LEAVES = 5
 
 
 @dataclass
@@ -199,23 +202,34 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 piece = batch.slice(start, 256)
-                found = [(i, *leaf) for i, leaves in enumerate(visits(shared.value, _matrix(piece.column("vector")), most)) for leaf in leaves]
-                row, tree, leaf = (pa.array(x, pa.int64()) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([tree, leaf, piece.column("id").take(row), piece.column("vector").take(row)], ["tree", "leaf", "id", "vector"])
+                found = [(i, *leaf, turn) for i, leaves in enumerate(visits(shared.value, _matrix(piece.column("vector")), most)) for turn, leaf in enumerate(leaves)]
+                row, tree, leaf, turn = (pa.array(x, pa.int64()) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([tree, leaf, piece.column("id").take(row), piece.column("vector").take(row), turn], ["tree", "leaf", "id", "vector", "turn"])
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         row, found, score = nearest(_matrix(left["vector"]), _matrix(right["vector"]), right["id"].to_numpy(), k + 1) \
             if left.num_rows and right.num_rows else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        good = score >= left["floor"].to_numpy()[row]
+        row, found, score = row[good], found[good], score[good]
         return pa.table({"first": left["id"].to_numpy()[row], "id": found, "score": score})
 
     placed = "tree long, leaf long, id long, vector array<double>"
     firsts = asked.groupBy("vector").agg(F.min("id").alias("first"))
-    wanted = firsts.select(F.col("first").alias("id"), "vector").mapInArrow(route, placed).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    wanted = saved(firsts.select(F.col("first").alias("id"), "vector").mapInArrow(route, placed + ", turn long")
+                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     held = index.select("id", "vector").mapInArrow(place, placed).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     keys = ["tree", "leaf", "block"]
-    found = wanted.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "first long, id long, score double").distinct()
     best = Window.partitionBy("first").orderBy(F.desc("score"), "id")
-    top = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+
+    def top_of(queries: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        found = queries.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "first long, id long, score double")
+        found = (found.union(before) if before else found).distinct()
+        return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+
+    early = saved(top_of(wanted.where(F.col("turn") < FIRST_LEAVES).withColumn("floor", F.lit(float("-inf")))))
+    floors = early.where(F.col("place") == k + 1).select(F.col("first").alias("id"), F.col("score").alias("floor"))
+    later = wanted.where(F.col("turn") >= FIRST_LEAVES).join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    top = top_of(later, early.drop("place")) if most > FIRST_LEAVES else early
     own = asked.select(F.col("id").alias("query_id"), "vector").join(firsts, "vector").select("query_id", "first")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
     return own.join(top, "first").where("query_id != id").withColumn("rank", rank).where(F.col("rank") <= k) \

@@ -94,7 +94,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int
         whole = min(most_copies, int(target / size)) if size else 0
         rows.append(("" if source is None else "s" + source, size, target, whole, target / size - whole if size else 0.0, target - whole * size))
     spark = docs.sparkSession
-    plan = spark.createDataFrame(rows, "source_key string, source_size long, target double, whole int, inclusion double, wanted double")
+    # Written and read back, the plan has a known size, so a join with it leaves the documents where they are.
+    plan = saved(spark.createDataFrame(rows, "source_key string, source_size long, target double, whole int, inclusion double, wanted double"))
     ranked = sized.join(plan, "source_key").withColumn("rank", F.when((F.col("inclusion") > 1e-9) & (F.col("size") > 0), _rank(F.col("inclusion"), seed)))
     slim = saved(ranked.where("rank IS NOT NULL").select("source_key", "rank", "size"))
     cuts = _cuts(slim, plan.where("inclusion > 1e-9"))

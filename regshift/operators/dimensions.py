@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regshift.functions.labels import NO_EQUIPMENT_STATE_LABEL, role_label, state_class
-from regshift.operators.joins import small_side
 
 # Legacy dimension tables as (table, id column, label column).
 LEGACY_DIMENSIONS = {
@@ -58,7 +57,7 @@ def crosswalk(dim: DataFrame, id_col: str = "id", label_col: str = "nombre") ->
     """legacy_id -> new_id through the upper-cased label."""
     conformed = conform_labels(dim, id_col, label_col)
     return dim.select(F.col(id_col).alias("legacy_id"), F.upper(label_col).alias("label")).join(
-        small_side(conformed.select("label", "new_id")), "label"
+        conformed.select("label", "new_id"), "label"
     ).select("legacy_id", "new_id")
 
 
@@ -139,7 +138,7 @@ def crosswalk_to(dim: DataFrame, target: DataFrame, id_col: str = "id",
     rows a target dimension holds; the smallest id wins if a label repeats."""
     ids = target.groupBy("label").agg(F.min("id").alias("new_id"))
     return dim.select(F.col(id_col).alias("legacy_id"), F.upper(label_col).alias("label")).join(
-        small_side(ids), "label"
+        ids, "label"
     ).select("legacy_id", "new_id")
 
 
@@ -149,7 +148,7 @@ def user_state_lookup(estado: DataFrame) -> DataFrame:
     states = target_dimension(estado, with_class=True)
     per_class = states.groupBy(F.col("nombre").alias("class")).agg(F.min("id").alias("user_state_id"))
     rows = estado.select(F.col("id").alias("legacy_id"), state_class(F.col("nombre")).alias("class"))
-    return rows.join(small_side(per_class), "class", "left").select(
+    return rows.join(per_class, "class", "left").select(
         "legacy_id", "class", "user_state_id"
     )
 
@@ -173,7 +172,7 @@ def role_numbering(tipo_usuario: DataFrame) -> DataFrame:
 def with_new_role(df: DataFrame, tipo_usuario: DataFrame, role_col: str = "id_tipo_us") -> DataFrame:
     """``df`` plus role_label and new_role_id of its legacy role column."""
     labelled = df.withColumn("role_label", role_label(F.col(role_col)))
-    numbering = small_side(role_numbering(tipo_usuario).withColumnRenamed("label", "role_label"))
+    numbering = role_numbering(tipo_usuario).withColumnRenamed("label", "role_label")
     return labelled.join(numbering, "role_label", "left")
 
 

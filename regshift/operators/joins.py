@@ -1,16 +1,11 @@
-"""Join helpers for size-checked broadcasts and skewed keys.
-
-* ``small_side`` marks a side expected to be small (a dimension). It adds no
-  hint: Catalyst broadcasts it only when its estimated size is under
-  ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks the
-  real size at run time, and a larger side is joined by shuffle. A side
-  can be forced with ``broadcast_if_bounded``, which counts it first.
-* ``skew_join`` joins a large side whose few hot key values may hold a large
-  share of its rows (a catch-all serial, a placeholder owner). Hot values are
-  found from a sample; each one's rows are spread over salt values, as many
-  as its estimated size needs, and the other side's rows for it are copied
-  to every salt, so no single task receives a hot key whole. Other keys join
-  as usual.
+"""Joins of a large side whose few hot key values may hold a large share of
+its rows (a catch-all serial, a placeholder owner).
+
+Hot values are found from a sample; each one's rows are spread over salt
+values, as many as its estimated size needs, and the other side's rows for it
+are copied to every salt, so no single task receives a hot key whole. Other keys
+join as usual. Dimensions need none of this: Catalyst and adaptive execution
+broadcast them by their measured size.
 """
 
 from __future__ import annotations
@@ -18,31 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
 # Estimated rows from which a key value counts as hot.
 HOT_ROWS_SETTING = "regshift.skew.hotRows"
 DEFAULT_HOT_ROWS = 1_000_000
 SAMPLE_FRACTION_SETTING = "regshift.skew.sampleFraction"
 DEFAULT_SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 256
-# Salt buckets of a hot value when its row count is not estimated, and the
-# most any hot value is spread over.
+# A hot value also holds at least this share of all rows, so there can't be more
+# hot values than one over it.
+HOT_SHARE = 0.001
+# Salt buckets of a hot value when its row count is not estimated.
 DEFAULT_BUCKETS = 64
-MAX_BUCKETS = 65_536
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A side expected to be small; broadcast is left to the size checks of
-    Catalyst and adaptive execution."""
-    return df
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 # Hot values already estimated, by plan of the counted key column. A join's
@@ -57,9 +37,11 @@ def hot_counts(df: DataFrame, key: str, min_rows: int | None = None,
     """Key values whose estimated row count reaches ``min_rows``, each with
     its estimated row count (largest first).
 
-    Counts come from a seeded sample, so the result is bounded by
-    ``MAX_HOT_KEYS`` and costs one pass of map-side counting; a job asking
-    again for the same column of the same input reuses it.
+    Counts come from a seeded sample and cost one pass of map-side counting; a job
+    asking again for the same column of the same input reuses them. Where more
+    values reach ``min_rows`` than can hold ``HOT_SHARE`` of all rows, only
+    those that do are hot; the others are too small a part of the table to
+    hold up a task.
     """
     conf = df.sparkSession.conf
     min_rows = min_rows or int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
@@ -72,13 +54,13 @@ def hot_counts(df: DataFrame, key: str, min_rows: int | None = None,
         return dict(_HOT_CACHE[cache_key])
     scale = min(fraction, 1.0)
     threshold = max(1, int(min_rows * scale))
-    rows = (
-        sampled.groupBy(key).count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
+    counted = sampled.groupBy(key).count()
+    reaching = counted.where(F.col("count") >= threshold)
+    most = int(1 / HOT_SHARE)
+    rows = reaching.orderBy(F.desc("count")).limit(most + 1).collect()
+    if len(rows) > most:
+        least = HOT_SHARE * sampled.count()
+        rows = [r for r in rows if r[1] >= least]
     counts = {r[0]: int(r[1] / scale) for r in rows}
     if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
         _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
@@ -92,10 +74,9 @@ def hot_values(df: DataFrame, key: str, min_rows: int | None = None,
     return list(hot_counts(df, key, min_rows, fraction, seed))
 
 
-def bucket_counts(counts: dict, rows_per_bucket: int, max_buckets: int = MAX_BUCKETS) -> dict:
-    """Salt buckets per hot value: about ``rows_per_bucket`` estimated rows
-    each, at least 2 and at most ``max_buckets``."""
-    return {v: min(max_buckets, max(2, -(-n // rows_per_bucket))) for v, n in counts.items()}
+def bucket_counts(counts: dict, rows_per_bucket: int) -> dict:
+    """Salt buckets per hot value: about ``rows_per_bucket`` estimated rows each, at least 2."""
+    return {v: max(2, -(-n // rows_per_bucket)) for v, n in counts.items()}
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", *,

@@ -13,7 +13,7 @@ from regshift.functions.labels import MIGRATING_ROLES
 from regshift.functions.mac import canonical_mac
 from regshift.functions.records import format_record
 from regshift.functions.rut import NON_PERSON_OWNER_TEXTS, canonical_rut, is_placeholder_owner
-from regshift.operators.joins import small_side, skew_join
+from regshift.operators.joins import skew_join
 
 
 def filter_by_role(usuario: DataFrame, roles=MIGRATING_ROLES) -> DataFrame:
@@ -113,23 +113,24 @@ def invalid_enrolment_periods(usuario: DataFrame) -> DataFrame:
 DEVICE_REFERENCES = (("id_estado", "estado"), ("id_marca", "marca"), ("id_tipo_disp", "tipo_dispositivo"))
 
 
-def unknown_dimension_references(devices: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per device row and referencing column whose non-NULL id is
-    absent from its dimension. One scan of the devices, dimensions broadcast."""
+def devices_with_unknown_references(devices: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The device rows with a non-NULL id that is absent from its dimension;
+    ``unknown`` lists these references (column_name, value)."""
     flagged = devices
     for column, dim in DEVICE_REFERENCES:
-        ids = small_side(dims[dim].select(F.col("id").alias(f"_{column}_ok")).distinct())
+        ids = dims[dim].select(F.col("id").alias(f"_{column}_ok")).distinct()
         flagged = flagged.join(ids, F.col(column) == F.col(f"_{column}_ok"), "left")
     checks = F.array(*[
-        F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"),
-                 (F.col(column).isNotNull() & F.col(f"_{column}_ok").isNull()).alias("bad"))
+        F.when(F.col(column).isNotNull() & F.col(f"_{column}_ok").isNull(),
+               F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")))
         for column, _ in DEVICE_REFERENCES
     ])
-    return (
-        flagged.select("serial", "rut", F.explode(checks).alias("c"))
-        .where("c.bad")
-        .select("serial", "rut", "c.column_name", "c.value")
-    )
+    return flagged.select(*devices.columns, F.array_compact(checks).alias("unknown")).where(F.size("unknown") > 0)
+
+
+def unknown_dimension_references(flagged: DataFrame) -> DataFrame:
+    """One row per unknown reference of the rows of ``devices_with_unknown_references``."""
+    return flagged.select("serial", "rut", F.explode("unknown").alias("c")).select("serial", "rut", "c.*")
 
 
 def top_device_owners(devices: DataFrame, k: int = 20) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regshift.functions.labels import MIGRATING_ROLES, interface_kind
 from regshift.functions.rut import CATCH_ALL_RUT, canonical_rut, is_placeholder_owner
 from regshift.operators.dimensions import with_new_role
-from regshift.operators.joins import small_side, skew_join
+from regshift.operators.joins import skew_join
 from regshift.operators.keys import assign_dense_ids
 from regshift.operators.ordering import nulls_last_key, top_one
 from regshift.operators.quality import filter_by_role
@@ -67,6 +67,12 @@ def users_without_equipment(usuario: DataFrame, devices: DataFrame, macs: DataFr
     )
 
 
+def users_with_invalid_rut(usuario: DataFrame, devices: DataFrame, macs: DataFrame) -> DataFrame:
+    """Migrating users who own a device with a MAC but whose RUT text has no canonical form."""
+    invalid = filter_by_role(usuario).where(F.col("rut").isNotNull() & canonical_rut(F.col("rut")).isNull())
+    return invalid.join(equipped_ruts(devices, macs), "rut", "left_semi").select("rut", "fecha_ini", "fecha_fin", "id_tipo_us")
+
+
 def users_first_wins(usuario: DataFrame, devices: DataFrame, macs: DataFrame) -> DataFrame:
     """One candidate user per (canonical rut, role, start date).
 
@@ -139,7 +145,7 @@ def macs_of_devices(macs: DataFrame, devices: DataFrame, usuario: DataFrame,
                     tipo_interfaz: DataFrame) -> DataFrame:
     """MAC rows of every migrating device, with their interface kind."""
     kept = skew_join(macs, migrating_serials(devices, usuario), "serial", "left_semi")
-    types = small_side(tipo_interfaz)
+    types = tipo_interfaz
     return kept.join(types, "id_tipo_int", "left").select(
         "mac", "serial", "id_tipo_int", interface_kind(F.col("nom_tipo_int")).alias("kind")
     )

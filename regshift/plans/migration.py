@@ -43,7 +43,7 @@ from regshift.functions.rut import is_placeholder_owner
 from regshift.operators import cleanup, reconcile, registry, reports
 from regshift.operators import dimensions as dims
 from regshift.operators import feed as feed_ops
-from regshift.operators.joins import small_side, skew_join
+from regshift.operators.joins import skew_join
 from regshift.operators.keys import assign_dense_ids
 from regshift.operators.ordering import top_one
 from regshift.operators.owners import OWNER_COLUMNS, unlisted_mac_owners
@@ -162,7 +162,7 @@ class Migration:
         candidates = dims.with_new_role(candidates, s.tipo_usuario)
         states = dims.user_state_lookup(s.estado)
         enabled = states.where(F.col("class") == ENABLED_CLASS).agg(F.min("user_state_id")).first()[0]
-        states = small_side(states.select(F.col("legacy_id").alias("id_estado"), "user_state_id"))
+        states = states.select(F.col("legacy_id").alias("id_estado"), "user_state_id")
         rows = candidates.join(states, "id_estado", "left").select(
             F.col("fecha_ini").alias("fechainicio"),
             F.col("fecha_fin").alias("fechatermino"),
@@ -184,7 +184,9 @@ class Migration:
         audit = no_eq.select(
             "rut", "fecha_ini", "fecha_fin", F.col("id_tipo_us").alias("role"),
             F.lit("no_equipment").alias("reason"),
-        ).unionByName(removed.select(
+        ).unionByName(registry.users_with_invalid_rut(s.usuario, s.dispositivo_usuario, s.macs).select(
+            "rut", "fecha_ini", "fecha_fin", F.col("id_tipo_us").alias("role"), F.lit("invalid_rut").alias("reason"),
+        )).unionByName(removed.select(
             F.col("rut").cast("string").alias("rut"), F.col("fechainicio").alias("fecha_ini"),
             F.col("fechatermino").alias("fecha_fin"), F.col("idtipousuario").alias("role"), "reason",
         )).unionByName(rejected_role.select(
@@ -204,20 +206,24 @@ class Migration:
         owned = self._save("devices", "owned_rows", owned)
         placeholder_rows = s.dispositivo_usuario.where(is_placeholder_owner(F.col("rut"))).select(
             *registry.DEVICE_COLUMNS).distinct()
-        rows = owned.unionByName(placeholder_rows)
-        per_serial = top_one(rows, ["serial"], ["rut", "id_estado", "id_marca", "id_tipo_disp"],
-                             ["id_estado", "id_marca", "id_tipo_disp"])
+        catch_all = registry.catch_all_user_id(users)
+        # Without the catch-all user, placeholder-owned devices are rejected, not loaded.
+        rows = owned if catch_all is None else owned.unionByName(placeholder_rows)
         # Foreign keys are re-keyed through the dimension rows the target holds.
         for column, dim, table in (("id_estado", "estado", "estadodispositivo"), ("id_marca", "marca", "marca"),
                                    ("id_tipo_disp", "tipo_dispositivo", "tipodispositivo")):
             held = self.target(table).select("id", F.col(dims.LABEL_COLUMN[table]).alias("label"))
-            xwalk = small_side(dims.crosswalk_to(getattr(s, dim), held).select(
-                F.col("legacy_id").alias(column), F.col("new_id").alias(f"new_{column}")))
-            per_serial = per_serial.join(xwalk, column, "left")
+            xwalk = dims.crosswalk_to(getattr(s, dim), held).select(
+                F.col("legacy_id").alias(column), F.col("new_id").alias(f"new_{column}"))
+            rows = rows.join(xwalk, column, "left")
         unknown = F.lit(False)
         for column in ("id_estado", "id_marca", "id_tipo_disp"):
             unknown = unknown | (F.col(column).isNotNull() & F.col(f"new_{column}").isNull())
-        per_serial = self._save("devices", "per_serial", per_serial.withColumn("_unknown", unknown))
+        # A serial with several rows takes one whose ids are all known, if it has one.
+        ids = ["id_estado", "id_marca", "id_tipo_disp"]
+        per_serial = top_one(rows.withColumn("_unknown", unknown), ["serial"], ["_unknown", "rut", *ids],
+                             ["_unknown", *ids, *(f"new_{column}" for column in ids)])
+        per_serial = self._save("devices", "per_serial", per_serial)
         self._save("devices", "rejects_unknown_reference", per_serial.where("_unknown"))
         good = per_serial.where(~F.col("_unknown"))
         equipo = assign_dense_ids(good.select(
@@ -229,7 +235,6 @@ class Migration:
         equipo = self._save("devices", "equipo", equipo.select("id", "nombreequipo", "idtipodispositivo",
                                                                 "idestado", "idmarca"))
         owner_links = registry.link_users_devices(owned, users).select("serial", "idusuario")
-        catch_all = registry.catch_all_user_id(users)
         placeholder_serials = placeholder_rows.select("serial").distinct()
         self._save("devices", "rejects_no_catch_all",
                    placeholder_serials.where(F.lit(catch_all is None)))
@@ -248,7 +253,7 @@ class Migration:
         ids = self.out("devices", "equipo").select(
             F.col("nombreequipo").alias("serial"), F.col("id").alias("iddispositivo"))
         rows = skew_join(s.macs, ids, "serial")
-        types = small_side(s.tipo_interfaz)
+        types = s.tipo_interfaz
         rows = rows.join(types, "id_tipo_int", "left").select(
             F.upper(F.substring_index(F.coalesce("nom_tipo_int", F.lit("")), " ", 1)).alias("tipointerfaz"),
             "mac", "iddispositivo",

@@ -14,7 +14,6 @@ from regshift.functions.labels import interface_kind as kind_of, state_class
 from regshift.operators import dimensions as dims
 from regshift.operators import feed as feed_ops
 from regshift.operators import quality
-from regshift.operators.joins import small_side
 from regshift.plans.common import RunFolder, open_snapshot
 from regshift.plans.feed import FEED_ACCEPTED_CTE
 
@@ -233,12 +232,8 @@ def unknown_dimension_references(spark: SparkSession, data_dir: str) -> DataFram
     """Device rows pointing at unknown state, brand or type ids; the device
     rows concerned are written to a quarantine folder."""
     snap = open_snapshot(spark, data_dir)
-    devices = snap.dispositivo_usuario
-    bad = quality.unknown_dimension_references(devices, _legacy_dims(snap))
-    run = RunFolder(spark, "unknown-references")
-    flagged = bad.select("serial", "rut").distinct()
-    devices.join(flagged, ["serial", "rut"], "left_semi").write.parquet(run.path("quarantine"))
-    return bad
+    flagged = quality.devices_with_unknown_references(snap.dispositivo_usuario, _legacy_dims(snap))
+    return quality.unknown_dimension_references(RunFolder(spark, "unknown-references").write_parquet(flagged, "quarantine"))
 
 
 def label_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +266,7 @@ def interface_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interface kind and MAC count per interface id used by registered MACs."""
     snap = open_snapshot(spark, data_dir)
     counts = snap.macs.groupBy("id_tipo_int").agg(F.count("*").alias("n_macs"))
-    types = small_side(snap.tipo_interfaz)
+    types = snap.tipo_interfaz
     return counts.join(types, "id_tipo_int", "left").select(
         "id_tipo_int", kind_of(F.col("nom_tipo_int")).alias("kind"), "n_macs"
     )

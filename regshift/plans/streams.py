@@ -1,5 +1,5 @@
 """Streaming jobs over a snapshot folder: the snapshot's table is read as a
-stream (each Parquet file arriving is a micro-batch) until all rows arrived."""
+stream (all files that have arrived are one micro-batch) until all rows arrived."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regshift.operators import feed as feed_ops
 from regshift.plans.common import RunFolder, open_snapshot
 from regshift.plans.feed import FEED_ACCEPTED_CTE
+from regshift.session import saved
 from regshift.sources.tables import table_path
 from regshift.streaming.allowlist import run_allowlist_stream
 from regshift.streaming.registrations import run_registration_check
@@ -33,7 +34,7 @@ def feed_allowlist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     over the feed lines; rejected lines are quarantined."""
     open_snapshot(spark, data_dir)
     run = RunFolder(spark, "allowlist-stream")
-    return run_allowlist_stream(spark, table_path(data_dir, "feed_line"), run.root, files_per_batch=1)
+    return run_allowlist_stream(spark, table_path(data_dir, "feed_line"), run.root)
 
 
 def mac_registration_stream_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +42,4 @@ def mac_registration_stream_check(spark: SparkSession, data_dir: str) -> DataFra
     over the registrations."""
     snap = open_snapshot(spark, data_dir)
     run = RunFolder(spark, "registration-stream")
-    return run_registration_check(spark, table_path(data_dir, "macs"), feed_ops.feed_macs(snap.feed_line),
-                                  run.root, files_per_batch=1)
+    return run_registration_check(spark, table_path(data_dir, "macs"), saved(feed_ops.feed_macs(snap.feed_line)), run.root)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import duckdb
 import pytest
 
+from regshift.operators.graph import connected_components
 from regshift.plans import source
 from tests.conftest import assert_same
 
@@ -61,12 +63,13 @@ def test_clusters_match_union_find(spark, request, which):
     assert got == brute_force(data_dir)
 
 
-def test_components_of_a_long_chain(spark):
-    from regshift.operators.graph import connected_components
-
-    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "src long, dst long")
+def test_components_of_a_shuffled_chain_of_long_ids(spark):
+    people = list(range(10**18, 10**18 + 3000))
+    random.Random(3).shuffle(people)
+    edges = spark.createDataFrame([*zip(people, people[1:]), (5, 5), (9, 7), (None, 7)], "src long, dst long")
     labels = {r["node"]: r["label"] for r in connected_components(edges).collect()}
-    assert all(labels[i] == 1 for i in range(1, 61)) and labels[100] == labels[101] == 100
+    assert labels == dict.fromkeys(people, 10**18) | {5: 5, 7: 7, 9: 7}
+    assert connected_components(edges.limit(0)).count() == 0
 
 
 def test_clusters_with_salted_hubs(spark, odd_dir):

@@ -50,7 +50,7 @@ def test_long_keys_with_estimated_buckets(spark):
 
 
 def test_bucket_counts_follow_estimates(spark):
-    assert bucket_counts({"a": 10, "b": 1_000, "c": 10**12}, rows_per_bucket=100, max_buckets=4096) == \
-        {"a": 2, "b": 10, "c": 4096}
+    assert bucket_counts({"a": 10, "b": 1_000, "c": 10**8}, rows_per_bucket=100) == \
+        {"a": 2, "b": 10, "c": 10**6}
     big, _ = _sides(spark)
     assert hot_counts(big, "k", min_rows=100, fraction=1.0) == {"hot": 420}

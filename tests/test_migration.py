@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from regshift.functions.rut import canonical_rut
 from regshift.operators import feed as feed_ops
+from regshift.operators import registry
 from regshift.plans import migration
 from regshift.sources.tables import Snapshot
 
@@ -99,3 +103,42 @@ def test_interrupted_stage_is_redone_without_touching_its_leftovers(spark, odd_d
     for table in ("equipo", "usuariosequipos", "macs"):
         a, b = full.target(table), resumed.target(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_every_equipped_user_is_loaded_or_audited(spark, migrated, odd_dir):
+    m, _ = migrated
+    snap = Snapshot(spark, odd_dir)
+    equipped = registry.equipped_ruts(snap.dispositivo_usuario, snap.macs).where("rut IS NOT NULL")
+    users = snap.usuario.where("id_tipo_us BETWEEN 1 AND 6").join(equipped, "rut", "left_semi").select(
+        "rut", canonical_rut(F.col("rut")).alias("canonical"))
+    audit = m.out("users", "rejected_users")
+    lost = users.join(m.out("users", "loaded").select(F.col("rut").alias("canonical")), "canonical", "left_anti") \
+        .join(audit.select("rut"), "rut", "left_anti")
+    assert lost.count() == 0
+    assert audit.where("reason = 'invalid_rut'").count() > 0
+
+
+def test_devices_are_rejected_by_rule(spark, odd_dir, tmp_path):
+    # Made-up changes: no catch-all user, and for one good device a second row with an unknown state.
+    snap = Snapshot(spark, odd_dir)
+    m = migration.Migration(spark, odd_dir)
+    m.run(stop_after="users")
+    good = migration.Migration(spark, odd_dir, root=m.root)
+    good.run(stop_after="devices")
+    owned = good.out("devices", "per_serial").where("NOT _unknown").select("serial")
+    bad = snap.dispositivo_usuario.join(owned, "serial", "left_semi").where("rut IS NOT NULL AND rut NOT IN ('0', '', '11111111', '22222222', '00000000')").limit(5)
+    folder = str(tmp_path / "snapshot")
+    for name in os.listdir(odd_dir):
+        if name not in ("dispositivo_usuario.parquet", "usuario.parquet") and name.endswith(".parquet"):
+            os.makedirs(folder, exist_ok=True)
+            os.symlink(os.path.join(odd_dir, name), os.path.join(folder, name))
+    snap.dispositivo_usuario.union(bad.withColumn("id_estado", F.lit(99).cast("long")).select(snap.dispositivo_usuario.columns)) \
+        .write.parquet(f"{folder}/dispositivo_usuario.parquet")
+    snap.usuario.where("rut IS NULL OR trim(rut) != '11111111'").write.parquet(f"{folder}/usuario.parquet")
+    changed = migration.Migration(spark, folder)
+    changed.run(stop_after="devices")
+    loaded = changed.out("devices", "equipo").select(F.col("nombreequipo").alias("serial"))
+    assert bad.select("serial").join(loaded, "serial", "left_anti").count() == 0
+    rejected = changed.out("devices", "rejects_no_catch_all")
+    real = changed.out("devices", "owned_rows").select("serial")
+    assert rejected.count() > 0 and rejected.join(real, "serial", "left_anti").join(loaded, "serial", "left_semi").count() == 0

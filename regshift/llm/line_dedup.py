@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regshift.llm import words
+from regshift.session import saved
 
 LINE_WORDS = 16
 WINDOW = 3
@@ -88,7 +89,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows = rows.select("id", "text_hash", F.col("doc.text").cast("string").alias("text")) \
         .mapInArrow(_windows, "id long, text_hash long, start int, a long, b long")
     place = F.struct("id", "text_hash", "start")
-    repeated = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    # Saved, so that the join below is one that adaptive execution can split where a window is very common.
+    repeated = saved(windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"))
     covered = windows.join(repeated, ["a", "b"]).where(place != F.col("first")) \
         .groupBy("id", "text_hash").agg(F.collect_set("start").alias("windows"))
     same = F.col("r.id").eqNullSafe(F.col("c.id")) & (F.col("r.text_hash") == F.col("c.text_hash"))

@@ -43,6 +43,7 @@ TARGET_EQUIPO = _schema(
 )
 TARGET_USUARIOSEQUIPOS = _schema(("id", L), ("idequipo", L), ("idusuario", L))
 TARGET_MACS = _schema(("id", L), ("tipointerfaz", S), ("mac", S), ("iddispositivo", L))
+TARGET_DIMENSION = _schema(("table_name", S), ("id", L), ("label", S), ("nombre", S))
 TARGET_TIPO = _schema(("id", L), ("tipo", S))
 TARGET_MARCA = _schema(("id", L), ("marca", S))
 TARGET_ESTADO = _schema(("id", L), ("descripcion", S), ("nombre", S))
@@ -63,6 +64,8 @@ TABLES: dict[str, T.StructType] = {
     "target_macs": TARGET_MACS,
     "target_usuario": TARGET_USUARIO,
     "target_usuariosequipos": TARGET_USUARIOSEQUIPOS,
+    "target_equipo": TARGET_EQUIPO,
+    "target_dimension": TARGET_DIMENSION,
 }
 
 # The nine tables of a migrated target, parents before children.

@@ -70,7 +70,9 @@ def shared_serials(devices: DataFrame) -> DataFrame:
 
 def devices_without_owner(devices: DataFrame, usuario: DataFrame) -> DataFrame:
     """Device rows whose owner text matches no user row (NULL owners included)."""
-    return devices.join(usuario.select("rut").distinct(), "rut", "left_anti").select(*devices.columns)
+    # Rows without an owner text need no join, which would send them all to one task.
+    named = skew_join(devices.where(F.col("rut").isNotNull()), usuario.select("rut").distinct(), "rut", "left_anti")
+    return named.select(*devices.columns).unionByName(devices.where(F.col("rut").isNull()))
 
 
 def orphan_macs(macs: DataFrame, devices: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regshift.operators import feed as feed_ops
+from regshift.operators.joins import skew_join
 from regshift.operators.ordering import top_one
 
 DEFAULT_MAC_LIMIT = 2
@@ -34,21 +35,21 @@ def conflicting_devices(kept_macs: DataFrame, limit: int = DEFAULT_MAC_LIMIT) ->
 def without_devices(df: DataFrame, devices: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is none of ``devices.iddispositivo``."""
     ids = devices.select(F.col("iddispositivo").alias(column))
-    return df.join(ids, column, "left_anti").select(*df.columns)
+    return skew_join(df, ids, column, "left_anti").select(*df.columns)
 
 
 def conflict_report(kept_macs: DataFrame, conflicting: DataFrame, links: DataFrame,
                     users: DataFrame) -> DataFrame:
-    """One row per link (to a present user) and kept MAC of each conflicting device."""
+    """One row per link (to a present user) and kept MAC of each conflicting device.
+
+    One device may hold a large share of the MACs, one user a large share of the links.
+    """
     dev = conflicting.select("iddispositivo")
-    owner_links = (
-        links.join(dev.withColumnRenamed("iddispositivo", "idequipo"), "idequipo", "left_semi")
-        .join(users.select(F.col("id").alias("idusuario"), "rut", "fechainicio", "fechatermino"),
-              "idusuario")
-        .withColumnRenamed("idequipo", "iddispositivo")
-    )
-    macs = kept_macs.join(dev, "iddispositivo", "left_semi").select("iddispositivo", "mac")
-    return owner_links.join(macs, "iddispositivo").select(
+    dev_links = links.join(dev.withColumnRenamed("iddispositivo", "idequipo"), "idequipo", "left_semi")
+    owners = users.select(F.col("id").alias("idusuario"), "rut", "fechainicio", "fechatermino")
+    owner_links = skew_join(dev_links, owners, "idusuario").withColumnRenamed("idequipo", "iddispositivo")
+    # The links are of conflicting devices only, so this keeps no other MACs.
+    return skew_join(kept_macs.select("iddispositivo", "mac"), owner_links, "iddispositivo").select(
         "iddispositivo", "idusuario", "rut", "fechainicio", "fechatermino", "mac"
     )
 

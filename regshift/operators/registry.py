@@ -99,7 +99,7 @@ def devices_of_migrated_users(usuario: DataFrame, devices: DataFrame, target_use
     present = target_users.select(F.col("rut").alias("_canon"), F.col("idtipousuario").alias("new_role_id"))
     owners = users.join(present, ["_canon", "new_role_id"], "left_semi").select("rut").distinct()
     real = devices.where(~is_placeholder_owner(F.col("rut")))
-    return real.join(owners, "rut", "left_semi").select(*DEVICE_COLUMNS).distinct()
+    return skew_join(real, owners, "rut", "left_semi").select(*DEVICE_COLUMNS).distinct()
 
 
 def link_users_devices(devices: DataFrame, target_users: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def device_surrogate_keys(devices: DataFrame) -> DataFrame:
 def migrating_serials(devices: DataFrame, usuario: DataFrame) -> DataFrame:
     """Serials of placeholder-owned devices and of devices of migrating users."""
     owners = filter_by_role(usuario).select("rut").distinct()
-    owned = devices.join(owners, "rut", "left_semi").select("serial")
+    owned = skew_join(devices, owners, "rut", "left_semi").select("serial")
     placeholder = devices.where(is_placeholder_owner(F.col("rut"))).select("serial")
     return owned.unionByName(placeholder).distinct()
 

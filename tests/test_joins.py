@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from regshift.operators.joins import bucket_counts, hot_counts, hot_values, skew_join
+from regshift.operators.reconcile import without_devices
 from tests.conftest import rows_of
 
 
@@ -54,3 +55,19 @@ def test_bucket_counts_follow_estimates(spark):
         {"a": 2, "b": 10, "c": 10**6}
     big, _ = _sides(spark)
     assert hot_counts(big, "k", min_rows=100, fraction=1.0) == {"hot": 420}
+
+
+def test_device_with_a_third_of_all_macs_is_salted(spark):
+    # Made-up target: device 1 holds 300 of 900 MACs.
+    macs = spark.createDataFrame([(i, f"m{i}", 1 if i < 300 else i) for i in range(900)], "id long, mac string, iddispositivo long")
+    gone = spark.createDataFrame([(1,), (500,)], "iddispositivo long")
+    want = rows_of(macs.join(gone, "iddispositivo", "left_anti").select(macs.columns))
+    spark.conf.set("regshift.skew.hotRows", "100")
+    spark.conf.set("regshift.skew.sampleFraction", "1.0")
+    try:
+        kept = without_devices(macs, gone, "iddispositivo")
+        assert "_skew_salt" in kept._jdf.queryExecution().analyzed().toString()
+        assert rows_of(kept) == want
+    finally:
+        spark.conf.unset("regshift.skew.hotRows")
+        spark.conf.unset("regshift.skew.sampleFraction")

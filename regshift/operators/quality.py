@@ -115,9 +115,9 @@ def invalid_enrolment_periods(usuario: DataFrame) -> DataFrame:
 DEVICE_REFERENCES = (("id_estado", "estado"), ("id_marca", "marca"), ("id_tipo_disp", "tipo_dispositivo"))
 
 
-def devices_with_unknown_references(devices: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The device rows with a non-NULL id that is absent from its dimension;
-    ``unknown`` lists these references (column_name, value)."""
+def check_references(devices: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every device row with ``unknown``: its non-NULL ids that are absent from
+    their dimension, as (column_name, value)."""
     flagged = devices
     for column, dim in DEVICE_REFERENCES:
         ids = dims[dim].select(F.col("id").alias(f"_{column}_ok")).distinct()
@@ -127,7 +127,12 @@ def devices_with_unknown_references(devices: DataFrame, dims: dict[str, DataFram
                F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")))
         for column, _ in DEVICE_REFERENCES
     ])
-    return flagged.select(*devices.columns, F.array_compact(checks).alias("unknown")).where(F.size("unknown") > 0)
+    return flagged.select(*devices.columns, F.array_compact(checks).alias("unknown"))
+
+
+def devices_with_unknown_references(devices: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The device rows with a non-NULL id that is absent from its dimension."""
+    return check_references(devices, dims).where(F.size("unknown") > 0)
 
 
 def unknown_dimension_references(flagged: DataFrame) -> DataFrame:

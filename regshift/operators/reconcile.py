@@ -7,6 +7,8 @@ MACs. Deletes return the removed rows; the kept rows are the complement.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,3 +86,39 @@ def rename_devices(target_macs: DataFrame, feed_lines: DataFrame) -> DataFrame:
     return first_mac.withColumn("_key", F.lower("mac")).join(names, "_key").select(
         "iddispositivo", F.upper("hostname").alias("new_name")
     )
+
+
+def clean_in_order(macs: DataFrame, devices: DataFrame, links: DataFrame, users: DataFrame, listed: DataFrame,
+                   save: Callable[[DataFrame, str], DataFrame],
+                   limit: int = DEFAULT_MAC_LIMIT) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Clean a whole target: (the rows that each table keeps, every removed row).
+
+    Unlisted MACs go first, then devices with more than ``limit`` MACs left and those MACs, then
+    devices without a MAC, then users whom no link ties to a device left. Links go with either
+    end. Removed rows are (table_name, id, reason); ``save`` writes a named step and reads it back.
+    """
+    kept, unlisted = split_listed(macs, listed)
+    kept = save(kept, "listed_macs")
+    held = save(kept.groupBy("iddispositivo").agg((F.count("*") > limit).alias("conflicting")), "mac_holders")
+    conflicting = held.where("conflicting")
+    left_macs = without_devices(kept, conflicting, "iddispositivo")
+    # A device has at most one row in ``held``: none means that it holds no listed MAC.
+    checked = save(devices.join(held.withColumnRenamed("iddispositivo", "id"), "id", "left"), "checked_devices")
+    left_devices = checked.where(~F.col("conflicting")).select(*devices.columns)
+    device_ids = left_devices.select(F.col("id").alias("idequipo")).distinct()
+    to_devices = save(skew_join(links, device_ids, "idequipo", "left_semi").select(*links.columns), "links_to_devices")
+    linked = to_devices.select(F.col("idusuario").alias("id")).distinct()
+    left_users = users.join(linked, "id", "left_semi").select(*users.columns)
+    left_links = skew_join(to_devices, users.select(F.col("id").alias("idusuario")).distinct(), "idusuario", "left_semi")
+
+    def removed(rows: DataFrame, table: str, reason) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), "id", reason.alias("reason"))
+
+    in_conflict = skew_join(kept, conflicting.select("iddispositivo"), "iddispositivo", "left_semi")
+    gone = removed(unlisted, "macs", F.lit("unlisted")) \
+        .unionByName(removed(in_conflict, "macs", F.lit("conflicting"))) \
+        .unionByName(removed(checked.where(F.coalesce("conflicting", F.lit(True))), "equipo",
+                             F.when(F.col("conflicting"), "conflicting").otherwise("no_macs"))) \
+        .unionByName(removed(users.join(linked, "id", "left_anti"), "usuario", F.lit("no_devices")))
+    return {"usuario": left_users, "equipo": left_devices, "usuariosequipos": left_links.select(*links.columns),
+            "macs": left_macs}, gone

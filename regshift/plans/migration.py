@@ -33,7 +33,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,27 @@ TABLE_STAGE = {
     "estadodispositivo": "dimensions", "estadousuario": "dimensions",
     "usuario": "users", "equipo": "reconcile", "usuariosequipos": "reconcile", "macs": "reconcile",
 }
+# Target names of the enrolment dates, and the legacy ones that audits use.
+LEGACY_DATES = {"fechainicio": "fecha_ini", "fechatermino": "fecha_fin"}
 USER_LIST_FIELDS = ["rut", "idtipousuario", "idestadousuario", "fechainicio", "fechatermino"]
 
 
+def rejected_users(source: Mapping[str, DataFrame], removed: DataFrame, unknown_role: DataFrame) -> DataFrame:
+    """One audit row per person left out, with the reason: no equipment, an invalid RUT, a
+    clean-up rule (``removed``) or a role that the target lacks."""
+    legacy = source["usuario"], source["dispositivo_usuario"], source["macs"]
+    no_equipment = registry.users_without_equipment(*legacy, dims.no_equipment_state_id(source["estado"]))
+    out = None
+    for rows, role, reason in (
+        (no_equipment, "id_tipo_us", F.lit("no_equipment")), (registry.users_with_invalid_rut(*legacy), "id_tipo_us", F.lit("invalid_rut")),
+        (removed.withColumnsRenamed(LEGACY_DATES), "idtipousuario", F.col("reason")),
+        (unknown_role.withColumnsRenamed(LEGACY_DATES), "id_tipo_us", F.lit("unknown_role")),
+    ):
+        part = rows.select(F.col("rut").cast("string").alias("rut"), "fecha_ini", "fecha_fin", F.col(role).alias("role"), reason.alias("reason"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 class Migration:
     """One migration run rooted at a folder; ``run`` executes the stages."""
 
@@ -179,21 +197,7 @@ class Migration:
         ).drop("id_tipo_us")
         keyed = self._save("users", "loaded", keyed)
         kept, removed = cleanup.user_cleanup(keyed.select(*cleanup.USER_COLUMNS))
-        no_eq = registry.users_without_equipment(
-            s.usuario, s.dispositivo_usuario, s.macs, dims.no_equipment_state_id(s.estado))
-        audit = no_eq.select(
-            "rut", "fecha_ini", "fecha_fin", F.col("id_tipo_us").alias("role"),
-            F.lit("no_equipment").alias("reason"),
-        ).unionByName(registry.users_with_invalid_rut(s.usuario, s.dispositivo_usuario, s.macs).select(
-            "rut", "fecha_ini", "fecha_fin", F.col("id_tipo_us").alias("role"), F.lit("invalid_rut").alias("reason"),
-        )).unionByName(removed.select(
-            F.col("rut").cast("string").alias("rut"), F.col("fechainicio").alias("fecha_ini"),
-            F.col("fechatermino").alias("fecha_fin"), F.col("idtipousuario").alias("role"), "reason",
-        )).unionByName(rejected_role.select(
-            F.col("rut").cast("string").alias("rut"), F.col("fechainicio").alias("fecha_ini"),
-            F.col("fechatermino").alias("fecha_fin"), F.col("id_tipo_us").alias("role"),
-            F.lit("unknown_role").alias("reason"),
-        ))
+        audit = rejected_users(s, removed, rejected_role)
         audit = self._save("users", "rejected_users", audit)
         write_report(audit, self._path("users", "list_users_delete.txt"), audit.columns)
         self._load("usuario", kept)

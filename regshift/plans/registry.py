@@ -7,15 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regshift import schemas
 from regshift.operators import cleanup, registry
 from regshift.operators.dimensions import no_equipment_state_id
 from regshift.plans.common import RunFolder, open_snapshot
 from regshift.plans.source import _NUMBERED, _ROLE_LABEL, _RUT_OF_T, _TRIM
 from regshift.plans.target import _DUP_K
+from regshift.sources.audit import append_audit, from_legacy, from_target
 from regshift.sources.delimited import write_report
-from regshift.sources.snapshot import range_scan
-from regshift.sources.tables import table_path
 from regshift.sources.target_store import TargetStore
 
 _ROLES = "(1, 2, 3, 4, 5, 6)"
@@ -133,6 +131,7 @@ def users_without_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = open_snapshot(spark, data_dir)
     run = RunFolder(spark, "no-equipment")
     out = run.write_parquet(_no_equipment(snap), "users_without_equipment")
+    append_audit(from_legacy(out, "no_equipment"))
     write_report(out.withColumn("reason", F.lit("no_equipment")), run.path("list_users_delete"),
                  ["rut", "fecha_ini", "fecha_fin", "id_tipo_us", "state_id"])
     return out
@@ -183,26 +182,21 @@ def rejected_users_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users left out of or removed from the target, with the reason; the
     audit is written as ';'-separated text."""
     snap = open_snapshot(spark, data_dir)
-    no_eq = _no_equipment(snap).select(
-        "rut", "fecha_ini", "fecha_fin", F.col("id_tipo_us").alias("role"), F.lit("no_equipment").alias("reason"))
     _, removed = cleanup.user_cleanup(snap.target_usuario)
-    removed = removed.select(
-        F.col("rut").cast("string").alias("rut"), F.col("fechainicio").alias("fecha_ini"),
-        F.col("fechatermino").alias("fecha_fin"), F.col("idtipousuario").alias("role"), "reason")
     run = RunFolder(spark, "rejected-users")
-    audit = run.write_parquet(no_eq.unionByName(removed), "audit")
+    audit = run.write_parquet(from_legacy(_no_equipment(snap), "no_equipment").unionByName(from_target(removed)), "audit")
+    append_audit(audit)
     write_report(audit, run.path("list_users_delete"), audit.columns)
     return audit
 
 
 def source_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy MAC table read in parallel ranges of its interface id."""
-    return range_scan(spark, table_path(data_dir, "macs"), schemas.MACS, split_column="id_tipo_int",
-                      num_ranges=4)
+    """The legacy MAC table with its declared schema, read in parallel splits of its files."""
+    return open_snapshot(spark, data_dir).macs
 
 
 def target_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Target users appended in batches to an empty table and read back."""
+    """Target users appended to an empty table and read back."""
     users = open_snapshot(spark, data_dir).target_usuario
-    store = TargetStore(spark, RunFolder(spark, "append").path("target"), batch_rows=500)
+    store = TargetStore(spark, RunFolder(spark, "append").path("target"))
     return store.append("usuario", users)

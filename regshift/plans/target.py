@@ -14,6 +14,7 @@ from regshift.operators import cleanup, reconcile, reports
 from regshift.operators import feed as feed_ops
 from regshift.plans.common import RunFolder, open_snapshot
 from regshift.plans.feed import FEED_ACCEPTED_CTE
+from regshift.sources.audit import append_audit, from_target
 from regshift.sources.delimited import read_report, write_report
 from regshift.sources.target_store import TargetStore
 
@@ -166,6 +167,21 @@ SELECT f.iddispositivo, upper(n.hostname) AS new_name FROM first_mac f JOIN name
 # Field order of the user lists people read: rut; role; state; start; end.
 USER_LIST_FIELDS = ["rut", "idtipousuario", "idestadousuario", "fechainicio", "fechatermino"]
 
+CASCADE_CLEANUP_SQL = f"""
+WITH {FEED_ACCEPTED_CTE},
+listed AS (SELECT * FROM target_macs WHERE mac IN (SELECT mac FROM feed_mac)),
+held AS (SELECT iddispositivo, count(*) > 2 AS conflicting FROM listed GROUP BY iddispositivo),
+equipo AS (SELECT e.id, h.conflicting FROM target_equipo e LEFT JOIN held h ON h.iddispositivo = e.id)
+SELECT 'macs' AS table_name, id, 'unlisted' AS reason FROM target_macs
+WHERE mac IS NULL OR mac NOT IN (SELECT mac FROM feed_mac)
+UNION ALL SELECT 'macs', id, 'conflicting' FROM listed
+WHERE iddispositivo IN (SELECT iddispositivo FROM held WHERE conflicting)
+UNION ALL SELECT 'equipo', id, CASE WHEN conflicting THEN 'conflicting' ELSE 'no_macs' END
+FROM equipo WHERE conflicting IS NULL OR conflicting
+UNION ALL SELECT 'usuario', id, 'no_devices' FROM target_usuario u WHERE NOT EXISTS (
+    SELECT 1 FROM target_usuariosequipos l JOIN equipo e ON e.id = l.idequipo WHERE l.idusuario = u.id AND NOT e.conflicting)
+"""
+
 
 def _target(spark: SparkSession, data_dir: str):
     snap = open_snapshot(spark, data_dir)
@@ -204,6 +220,7 @@ def user_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolder(spark, "user-cleanup")
     kept, removed = cleanup.user_cleanup(users)
     removed = run.write_parquet(removed, "removed")
+    append_audit(from_target(removed))
     TargetStore(spark, run.path("target")).append("usuario", kept)
     write_report(removed, run.path("list_users_delete"),
                  ["rut", "fechainicio", "fechatermino", "idtipousuario", "reason"])
@@ -375,3 +392,17 @@ def rename_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, the upper-cased feed hostname of its first MAC."""
     snap, _, _, macs = _target(spark, data_dir)
     return reconcile.rename_devices(macs, snap.feed_line)
+
+
+def cascade_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the whole target in dependency order and report every removed row.
+
+    The four cleaned tables are written to a fresh target, without links that lost an end.
+    """
+    snap, users, links, macs = _target(spark, data_dir)
+    run = RunFolder(spark, "cascade-cleanup")
+    kept, removed = reconcile.clean_in_order(macs, snap.target_equipo, links, users, _listed(snap), run.write_parquet)
+    store = TargetStore(spark, run.path("target"))
+    for table, rows in kept.items():
+        store.append(table, rows)
+    return run.write_parquet(removed, "removed")

@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Snapshot:
-    """Lazy access to every table of one snapshot folder, by attribute name."""
+    """Lazy access to every table of one snapshot folder, by attribute or by key."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -32,3 +32,6 @@ class Snapshot:
         if name in schemas.TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)

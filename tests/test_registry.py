@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from regshift.plans import registry
+from regshift.plans import registry, target
+from regshift.sources.audit import read_audit
 from tests.conftest import assert_same
 
 D = ["serial", "rut", "id_estado", "id_marca", "id_tipo_disp"]
@@ -37,3 +38,16 @@ CASES = [
 def test_registry_job_matches_sql(spark, request, which, job, sql, columns):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), sql, data_dir, columns)
+
+
+def test_jobs_append_to_one_audit(spark, small_dir):
+    registry.rejected_users_audit(spark, small_dir)
+    before = read_audit(spark).count()
+    added = registry.users_without_equipment(spark, small_dir).count() + target.user_cleanup(spark, small_dir).count()
+    assert added > 0 and read_audit(spark).count() == before + added
+    assert {r[0] for r in read_audit(spark).select("reason").distinct().collect()} >= {"no_equipment", "duplicate"}
+
+
+def test_append_writes_few_files(spark, small_dir):
+    df = registry.target_table_append(spark, small_dir)
+    assert len(df.inputFiles()) <= spark.read.parquet(f"{small_dir}/target_usuario.parquet").rdd.getNumPartitions()

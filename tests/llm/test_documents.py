@@ -101,6 +101,33 @@ def test_long_passage_on_one_line_is_found(spark):
         0: f"start 0\n{passage}\nend 0", 1: "start 1\nend 1", 2: "start 2\nend 2"}
 
 
+def test_passages_in_the_middle_of_lines_are_found_at_any_offset(spark):
+    rng = random.Random(6)
+    docs, passages = [], []
+    for n in range(40):
+        passage = [f"p{n}x{i}" for i in range(50 + n % 13)]
+        passages.append(passage)
+        for copy in range(2):
+            before, after = ([f"{side}{n}y{copy}z{i}" for i in range(rng.randint(1, 40))] for side in "ba")
+            feed = rng.randint(1, 49) if n % 4 == 0 else None  # some passages go over the end of a line
+            docs.append((2 * n + copy, " ".join([*before, *passage[:feed]]) + ("\n" + " ".join(passage[feed:]) if feed else "") + " " + " ".join(after)))
+    got = {r.doc.doc_id: r.cleaned for r in line_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for n, passage in enumerate(passages):
+        assert got[2 * n].text == docs[2 * n][1] and got[2 * n].n_removed == 0
+        own = [w for w in WORD.findall(docs[2 * n + 1][1]) if w not in passage]
+        left = WORD.findall(got[2 * n + 1].text)
+        assert [w for w in left if w not in passage] == own and got[2 * n + 1].n_removed > 0
+        assert len(left) - len(own) <= len(passage) - (line_dedup.RUN_WORDS - 2 * (line_dedup.LINE_WORDS - 1))
+        if n % 4:
+            assert len(left) - len(own) <= len(passage) - line_dedup.RUN_WORDS
+
+
+def test_short_phrases_inside_lines_stay(spark):
+    phrase = " ".join(f"p{i}" for i in range(line_dedup.RUN_WORDS - 1))
+    docs = [(i, " ".join(f"a{i}b{j}" for j in range(30)) + f" {phrase} " + " ".join(f"c{i}d{j}" for j in range(30))) for i in range(5)]
+    assert all(r.cleaned.n_removed == 0 for r in line_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

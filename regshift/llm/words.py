@@ -78,7 +78,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     values = data[place + np.repeat(starts, lengths)]
     hashed = _BYTE_AT[(place % _POSITIONS) * 256 + values]
     if lengths.max() > _POSITIONS:
-        hashed = mix(hashed + (place // _POSITIONS).astype(np.uint64))
+        # Only bytes beyond the table's positions change, so a word's hash never depends on the words around it.
+        beyond = np.flatnonzero(place >= _POSITIONS)
+        hashed[beyond] = mix(hashed[beyond] + (place[beyond] // _POSITIONS).astype(np.uint64))
     return np.add.reduceat(hashed, heads)
 
 

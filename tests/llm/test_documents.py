@@ -9,9 +9,10 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from regshift.llm import bpe, jaccard_join, jobs, line_dedup, line_rules, source_mix
+from regshift.llm import bpe, jaccard_join, jobs, line_dedup, line_rules, source_mix, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -128,6 +129,26 @@ def test_short_phrases_inside_lines_stay(spark):
     assert all(r.cleaned.n_removed == 0 for r in line_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect())
 
 
+def test_word_hashes_do_not_depend_on_other_words():
+    def hashes(text):
+        data, at = words.text_bytes(pa.array([text]))
+        starts, ends, _ = words.word_spans(data, at)
+        return words.word_hashes(data, starts, ends).tolist()
+
+    long = "x" * 65
+    assert hashes(f"some text {long}")[:2] == hashes("some text")
+    assert len({*hashes(f"{long} {long}x {'x' * 64} {'x' * 63}y{'x' * 64} {'x' * 127}y")}) == 5
+
+
+def test_copies_are_found_beside_very_long_words(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    # Each text fills a piece of its own; only the second piece has a very long word.
+    filler = [" ".join(f"{side}{i}" for i in range(words.PIECE_BYTES // 6)) for side in "fg"]
+    docs = spark.createDataFrame([(1, text), (2, filler[0]), (3, text), (4, "x" * 65), (5, filler[1])], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_components(docs).collect()}[3] == 1
+    assert {r.doc.doc_id: r.cleaned.text for r in line_dedup.remove_repeats(docs).collect()}[3] == ""
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

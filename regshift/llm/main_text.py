@@ -102,6 +102,25 @@ class _Builder(HTMLParser):
         self.at.children.append(data)
 
 
+def _containers(elements: list[Element]) -> set[int]:
+    """The forms that only wrap a page: they hold its title or article, or most of its paragraphs."""
+    paragraphs: dict[int, int] = {}
+    found, total = set(), 0
+    if not any(element.tag == "form" for element in elements):
+        return found
+    for element in elements:
+        if element.tag in ("h1", "article", "main", "p"):
+            total += element.tag == "p"
+            form = element.inside("form")
+            while form:
+                if element.tag == "p":
+                    paragraphs[id(form)] = paragraphs.get(id(form), 0) + 1
+                else:
+                    found.add(id(form))
+                form = form.parent and form.parent.inside("form")
+    return found | {form for form, count in paragraphs.items() if 2 * count > total}
+
+
 def _pruned(elements: list[Element]) -> list[Element]:
     """The elements that can be part of an article, parents first; all others leave the tree."""
     titled = set()
@@ -111,11 +130,13 @@ def _pruned(elements: list[Element]) -> list[Element]:
             while at and id(at) not in titled:
                 titled.add(id(at))
                 at = at.parent
+    containers = _containers(elements)
     kept, gone = [], set()
     for element in elements:
         parent = element.parent
         drop = parent is not None and (
-            id(parent) in gone or element.tag in DROPPED
+            id(parent) in gone or element.tag in DROPPED and id(element) not in containers
+            or element.tag == "label" and element.inside("form")
             or element.tag == "header" and not element.inside("article", "main")
             or element.aside and element.tag != "body" and id(element) not in titled)
         if drop:

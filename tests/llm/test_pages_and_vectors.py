@@ -21,6 +21,8 @@ from regshift.session import fresh_folder
      "<div id=comments><p>I, think, this, is, a, comment.</p></div><div class='cookie-notice'>We use cookies, ok?</div><footer>c</footer>",
      "Title\nFirst, with text, and more.\na\nb"),
     ("<div>" * 5000 + "deep", "deep"),
+    ("<body><form id=form1><input type=hidden><div><h1>T</h1><p>One, two, three.</p><label>Name</label><select><option>x</select></div></form>", "T\nOne, two, three."),
+    ("<form><div><p>One, two, three.</p><p>Four, five.</p></div></form><form><p>Your name</p></form>", "One, two, three.\nFour, five."),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text

@@ -170,8 +170,9 @@ def _value(element: Element) -> float:
 def _article(elements: list[Element]) -> list[Element]:
     """The best container, or it and those of its neighbours that belong to it."""
     best = max(elements, key=_value)
-    if whole := best.inside("article") or best.inside("main"):
-        return [whole]
+    whole = best.inside("article") or best.inside("main")
+    while whole:
+        best, whole = whole, whole.parent and whole.parent.inside("article")
     if not best.parent or best.tag == "body":
         return [best]
     least = max(1.0, 0.2 * _value(best))

@@ -23,6 +23,8 @@ from regshift.session import fresh_folder
     ("<div>" * 5000 + "deep", "deep"),
     ("<body><form id=form1><input type=hidden><div><h1>T</h1><p>One, two, three.</p><label>Name</label><select><option>x</select></div></form>", "T\nOne, two, three."),
     ("<form><div><p>One, two, three.</p><p>Four, five.</p></div></form><form><p>Your name</p></form>", "One, two, three.\nFour, five."),
+    ("<main><article><p>One, two, three.</p></article><article><p>Four, five, six.</p></article></main>", "One, two, three.\nFour, five, six."),
+    ("<article><p>Outer.</p><article><p>In, this, part, are, many, commas.</p></article><p>End.</p></article>", "Outer.\nIn, this, part, are, many, commas.\nEnd."),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text

@@ -52,6 +52,22 @@ def test_archives_round_trip_and_store_payloads_once(spark, pages):
     assert got == sorted(want)
 
 
+def test_archives_that_hold_revisits_keep_every_payload(spark):
+    first, second, third = (fresh_folder(spark, f"test-{name}") for name in ("captures", "archives", "archives"))
+    large, small = "a" * 2000, "b" * 20
+    rows = [(1, "response", large, None), (2, "revisit", large, 1), (3, "response", small, None), (4, "revisit", small, 3), (5, "response", "c" * 2000, None),
+            (6, "response", "c" * 2000, None), (7, "revisit", "c" * 2000, 5), (8, "revisit", "d" * 2000, 99)]
+    table = spark.createDataFrame(rows, "page_id long, kind string, html string, original long")
+    payload = F.when(F.col("kind") == "response", F.col("html"))
+    warc._write(warc._record(F.col("kind"), F.col("page_id"), F.lit("u"), F.lit("1970-01-01T00:00:00Z"), F.sha1("html"), F.octet_length("html"), payload, F.col("original")), table, first)
+    want = [(1, "response", None, large), (2, "revisit", 1, None), (3, "response", None, small), (4, "revisit", 3, None), (5, "revisit", 6, None),
+            (6, "response", None, "c" * 2000), (7, "revisit", 6, None), (8, "revisit", 99, None)]
+    for source, target in ((first, second), (second, third)):
+        warc.deduplicate(spark, source, target)
+        got = warc.read_records(spark, target).orderBy("page_id").collect()
+        assert [(r.page_id, r.record_type, r.refers_to, r.payload) for r in got] == want
+
+
 def test_pages_without_rows(spark, pages):
     none = pages.limit(0)
     first, second = fresh_folder(spark, "test-captures"), fresh_folder(spark, "test-archives")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regshift.llm import (
-    bpe, jaccard_join, labelled, line_dedup, line_rules, main_text, neighbours, quality_model, source_mix, toxicity, warc)
+    bpe, importance, jaccard_join, labelled, line_dedup, line_rules, main_text, neighbours, quality_model, source_mix, toxicity, warc)
 from regshift.session import apply_runtime_settings, fresh_folder, saved
 
 
@@ -91,3 +91,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return line_rules.clean_lines(read(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("accepted")).alias("kept"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document looks like the texts of ``benchmark``, and the ranks of the 5 % drawn by that."""
+    return importance.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")

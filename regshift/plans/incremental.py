@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regshift.functions.labels import ENABLED_CLASS, interface_kind, role_label, state_class
+from regshift.functions.labels import ENABLED_CLASS, interface_kind, state_class
 from regshift.functions.rut import CATCH_ALL_RUT
-from regshift.operators import cleanup, outcomes, reconcile, registry
+from regshift.operators import cleanup, outcomes, reconcile, registry, upkeep
 from regshift.operators import dimensions as dims
 from regshift.operators import feed as feed_ops
 from regshift.operators.joins import skew_join
@@ -35,16 +35,26 @@ def _next_id(held: DataFrame) -> int:
     return (held.agg(F.max("id")).first()[0] or 0) + 1
 
 
+def _as_target_users(people: DataFrame, labels: DataFrame) -> DataFrame:
+    """New users (``role``, ``state_class``, dates) with the target's ids of role and state; an unknown role gives NULL."""
+    roles = labels.where("table_name = 'tipousuario'").groupBy(F.col("label").alias("role")).agg(F.min("id").alias("idtipousuario"))
+    classes = labels.where("table_name = 'estadousuario'").groupBy(F.col("nombre").alias("state_class")).agg(F.min("id").alias("idestadousuario"))
+    return people.fillna(ENABLED_CLASS, ["state_class"]).join(roles, "role", "left").join(classes, "state_class", "left") \
+        .select("rut", "id_tipo_us", "idtipousuario", "idestadousuario", F.col("fecha_ini").alias("fechainicio"), F.col("fecha_fin").alias("fechatermino"))
+
+
+def append_users(people: DataFrame, held: DataFrame, labels: DataFrame, store: TargetStore) -> DataFrame:
+    """Write the users held and ``people`` after them, under ids that are free, to ``store``; rows held stay as they are."""
+    rows = _as_target_users(people, labels).drop("id_tipo_us")
+    store.append("usuario", held)
+    return store.append("usuario", assign_dense_ids(rows, ["rut", "idtipousuario", "fechainicio"], start=_next_id(held)))
+
+
 def _new_users(source: Mapping[str, DataFrame], held: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to add, rows of unknown role) for people whose RUT the target lacks."""
+    """(rows to add, rows of unknown role) for people, roles and enrolments that the target lacks."""
     people = registry.users_first_wins(source["usuario"], source["dispositivo_usuario"], source["macs"])
-    people = people.join(held.select("rut").distinct(), "rut", "left_anti")
-    roles = labels.where("table_name = 'tipousuario'").groupBy("label").agg(F.min("id").alias("idtipousuario"))
-    classes = labels.where("table_name = 'estadousuario'").groupBy(F.col("nombre").alias("class")).agg(F.min("id").alias("idestadousuario"))
-    states = source["estado"].select(F.col("id").alias("id_estado"), state_class(F.col("nombre")).alias("class"))
-    rows = people.withColumn("label", role_label(F.col("id_tipo_us"))).join(roles, "label", "left") \
-        .join(states, "id_estado", "left").fillna(ENABLED_CLASS, ["class"]).join(classes, "class", "left") \
-        .select("rut", "id_tipo_us", "idtipousuario", "idestadousuario", F.col("fecha_ini").alias("fechainicio"), F.col("fecha_fin").alias("fechatermino"))
+    states = source["estado"].select(F.col("id").alias("id_estado"), state_class(F.col("nombre")).alias("state_class"))
+    rows = _as_target_users(upkeep.users_to_add(people, held, labels).join(states, "id_estado", "left"), labels)
     return rows.where("idtipousuario IS NOT NULL").drop("id_tipo_us"), rows.where("idtipousuario IS NULL")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regshift.llm import words
+from regshift.llm.frequent import most_frequent
 from regshift.operators.keys import assign_dense_ids
 from regshift.session import saved
 
@@ -31,8 +32,6 @@ BUCKETS = 10_000
 HEAD_WORDS, PAIR_WORDS = 1 << 16, 1 << 10
 #: Longer words are never part of the head, which bounds its size.
 HEAD_WORD_BYTES = 64
-#: Words are told apart by frequency in so many classes between a number and its double.
-CLASSES_AN_OCTAVE = 16
 #: A task hands over the words it has counted when it holds this many different ones.
 COUNTED_WORDS = 1 << 19
 
@@ -124,7 +123,7 @@ class Vocabulary:
 
 
 def vocabulary(docs: DataFrame) -> Vocabulary:
-    """The most frequent words of all texts: as many whole classes of like frequency, from the top, as hold ``HEAD_WORDS`` at most."""
+    """The most frequent words of all texts, ``HEAD_WORDS`` at most."""
 
     def merged(parts: list[pa.Table]) -> pa.Table:
         return pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
@@ -144,14 +143,7 @@ def vocabulary(docs: DataFrame) -> Vocabulary:
             yield from merged(parts).to_batches()
 
     counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    short = saved(counted.where(F.length("word") <= HEAD_WORD_BYTES).withColumn("class", F.floor(F.log2("n") * CLASSES_AN_OCTAVE)))
-    lowest, room = None, HEAD_WORDS
-    for row in sorted(short.groupBy("class").count().collect(), reverse=True):
-        room -= row[1]
-        if room < 0:
-            break
-        lowest = row[0]
-    frequent = [] if lowest is None else short.where(F.col("class") >= lowest).select("n", "word").collect()
+    frequent = most_frequent(counted.where(F.length("word") <= HEAD_WORD_BYTES), HEAD_WORDS).select("n", "word").collect()
     return Vocabulary([bytes(word) for _, word in sorted(frequent, key=lambda row: (-row[0], row[1]))])
 
 

@@ -4,16 +4,18 @@ Two documents that reach the threshold share at least one of their rarest
 shingles: with all shingles in one global order, a set of ``n`` needs only its
 first ``n - ceil(t * n) + 1`` (its prefix) to be compared. Steps:
 
-1. Count all shingles of the corpus in a table of fixed size; the order is
-   rare buckets first.
+1. Count the shingles that repeat across documents; the order is rare shingles
+   first, then the frequent ones by count.
 2. Collapse documents with the same prefix and set size into one group, and list
    groups by prefix shingle.
-3. Pair each group of a list with the list's first group. Pairs whose sizes and shared
+3. Pair each group of a list with the group of it that has the fewest shingles of its
+   own, mostly the text that the others are copies of. Pairs whose sizes and shared
    prefix shingles leave room for the threshold are expanded to their distinct member
    sets and verified on the whole sets. This joins most copies of one text with as many
    pairs as copies.
 4. Pair what is still apart: members of one list in different components, filtered
-   by size, bit signature and shared prefix shingles. Verify these, too.
+   by size, bit signature and the shingle's place in both sets: what comes before the
+   first shared one is in one set only. Verify these, too.
 
 Equal sets are one member from the start, and a pair whose ends are already
 connected is never built, so thousands of copies cost thousands of rows, not
@@ -31,39 +33,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regshift.llm import words
+from regshift.llm.frequent import most_frequent
 from regshift.operators.graph import connected_components
 from regshift.session import saved
 
-#: Counters of the shingle frequency table; its size bounds what the driver and each task hold of it.
-FREQUENCY_BUCKETS = 1 << 18
+#: Most shingles whose frequency decides the order; bounds what the driver and each task hold of them.
+FREQUENT_SHINGLES = 1 << 20
+#: A task looks for repeated shingles among so many at a time.
+COUNTED_SHINGLES = 1 << 22
 #: 64-bit words of a set's signature.
 SIGNATURE_LONGS = 16
 
 
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(46)).astype(np.int64)
+class Frequencies:
+    """How often the frequent shingles of a corpus occur; all others count as rare (0)."""
 
+    def __init__(self, shingles: np.ndarray, counts: np.ndarray):
+        order = np.argsort(shingles)
+        self.shingles, self.counts = shingles[order], counts[order]
 
-def shingle_frequencies(docs: DataFrame, k: int) -> np.ndarray:
-    """For each bucket, how many (document, distinct shingle) pairs of the corpus fall into it."""
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.shingles):
+            return np.zeros(len(shingles), np.int64)
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        return np.where(self.shingles[at] == shingles, self.counts[at], 0)
+
+
+def shingle_frequencies(docs: DataFrame, k: int) -> Frequencies:
+    """Shingles that several documents of ``COUNTED_SHINGLES`` in a row have, with their number over all documents.
+
+    Any order of shingles gives right results. A shingle that a fixed share of all documents has is
+    found at every size of the corpus, and those are the ones whose lists would outgrow it.
+    """
+
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_BUCKETS, np.int64)
+        sets: list[np.ndarray] = []
         for batch in batches:
             for piece in words.pieces(batch):
-                total += np.bincount(_bucket(words.shingle_sets(piece.column("text"), k)[0]), minlength=FREQUENCY_BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+                sets.append(words.shingle_sets(piece.column("text"), k)[0])
+                if sum(map(len, sets)) > COUNTED_SHINGLES:
+                    yield repeated(sets)
+                    sets = []
+        if sets:
+            yield repeated(sets)
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()
-    out = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    out[table["bucket"].to_numpy()] = table["n"].to_numpy()
-    return out
+    counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    table = most_frequent(counted, FREQUENT_SHINGLES).select("shingle", "n").toArrow()
+    return Frequencies(table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy())
 
 
-def _profiles(docs: DataFrame, k: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """For each document its set's size, fingerprint (two hashes), prefix and signature."""
+def _profiles(docs: DataFrame, k: int, percent: int, frequencies: Frequencies) -> DataFrame:
+    """For each document its set's size, number of rare shingles, fingerprint (two hashes), prefix and signature."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,17 +103,19 @@ def _profiles(docs: DataFrame, k: int, percent: int, frequencies: np.ndarray) ->
                 bits = np.zeros(len(n) * SIGNATURE_LONGS, np.uint64)
                 np.bitwise_or.at(bits, doc * SIGNATURE_LONGS + (found & np.uint64(SIGNATURE_LONGS - 1)).astype(np.int64),
                                  np.uint64(1) << ((found >> np.uint64(8)) & np.uint64(63)))
-                ranked = found[np.lexsort((found, shared.value[_bucket(found)], doc))]
+                frequency = shared.value.of(found)
+                rare = np.bincount(doc[frequency == 0], minlength=len(n))
+                ranked = found[np.lexsort((found, frequency, doc))]
                 length = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
                 kept = ranked[np.arange(len(found)) - np.repeat(at[:-1], n) < np.repeat(length, n)]
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id"), pa.array(n), *map(pa.array, prints),
+                    piece.column("doc_id"), pa.array(n), pa.array(rare), *map(pa.array, prints),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(kept.view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * SIGNATURE_LONGS), pa.array(bits.view(np.int64))),
-                ], ["doc_id", "n", "print_a", "print_b", "prefix", "signature"])
+                ], ["doc_id", "n", "rare", "print_a", "print_b", "prefix", "signature"])
 
-    return docs.mapInArrow(profile, "doc_id long, n long, print_a long, print_b long, prefix array<long>, signature array<long>")
+    return docs.mapInArrow(profile, "doc_id long, n long, rare long, print_a long, print_b long, prefix array<long>, signature array<long>")
 
 
 def _sets(docs: DataFrame, k: int) -> DataFrame:
@@ -130,6 +156,14 @@ def _room_for_overlap(percent: int) -> Column:
     return (100 + percent) * (sizes - differ) >= 2 * percent * sizes
 
 
+def _places_allow(percent: int) -> Column:
+    """False if a shingle that sets ``l`` and ``r`` share, as the first one in the global order, comes too late in one of them.
+
+    ``pos`` shingles come before it, which only one set has. Sets that reach the threshold keep their first shared shingle.
+    """
+    return (100 + percent) * F.least(F.col("l.n") - F.col("l.pos"), F.col("r.n") - F.col("r.pos")) >= percent * (F.col("l.n") + F.col("r.n"))
+
+
 def _prefixes_allow(common: Column, a: Column, b: Column, percent: int) -> Column:
     """False if ``common`` shingles in both prefixes are too few for sets of sizes ``a`` and ``b``.
 
@@ -158,10 +192,10 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     members = saved(filled.groupBy("print_a", "print_b").agg(
         F.min("doc_id").alias("node"), F.first("n").alias("n"), F.xxhash64(F.first("prefix")).alias("prefix_hash")))
     groups = filled.groupBy("n", F.xxhash64("prefix").alias("prefix_hash")).agg(
-        F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), (F.min("print_a") != F.max("print_a")).alias("varied"))
-    listed = groups.select(F.explode("prefix").alias("shingle"), "group", "varied")
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("group").alias("leader"), F.max("varied").alias("varied"))
-    lists = saved(listed.drop("varied").join(shared.where("groups > 1 OR varied").select("shingle", "leader"), "shingle"))
+        F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare"), (F.min("print_a") != F.max("print_a")).alias("varied"))
+    listed = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "group", "rare", "varied")
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("groups"), F.min_by("group", F.struct("rare", "group")).alias("leader"), F.max("varied").alias("varied"))
+    lists = saved(listed.drop("rare", "varied").join(shared.where("groups > 1 OR varied").select("shingle", "leader"), "shingle"))
 
     group_nodes = members.groupBy("n", "prefix_hash").agg(F.min("node").alias("group"))
     grouped = members.join(group_nodes, ["n", "prefix_hash"])
@@ -176,14 +210,13 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     labels = connected_components(links)
 
     apart = lists.join(grouped.select("group", "node", "n"), "group").join(labels, "node", "left") \
-        .select("shingle", "node", "n", F.coalesce("label", "node").alias("label"))
+        .select("shingle", "pos", "node", "n", F.coalesce("label", "node").alias("label"))
     mixed = apart.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     signed = saved(apart.join(mixed.select("shingle"), "shingle", "left_semi").join(
         filled.select(F.col("doc_id").alias("node"), *(F.col("signature")[i].alias(f"bits_{i}") for i in range(SIGNATURE_LONGS))), "node"))
     rest = signed.alias("l").join(signed.alias("r"), F.expr("l.shingle = r.shingle AND l.label < r.label")
-                                  & _sizes_fit(F.col("l.n"), F.col("r.n"), percent) & _room_for_overlap(percent)) \
-        .groupBy(F.col("l.node").alias("src"), F.col("r.node").alias("dst"), F.col("l.n").alias("a"), F.col("r.n").alias("b")).count() \
-        .where(_prefixes_allow(F.col("count"), F.col("a"), F.col("b"), percent)).select("src", "dst")
+                                  & _sizes_fit(F.col("l.n"), F.col("r.n"), percent) & _places_allow(percent) & _room_for_overlap(percent)) \
+        .select(F.col("l.node").alias("src"), F.col("r.node").alias("dst")).distinct()
     more = saved(_verified(saved(rest), docs, k, percent))
     if not more.isEmpty():
         labels = connected_components(links.union(more))

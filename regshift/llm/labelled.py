@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regshift.llm import words
+from regshift.llm import jaccard_join
+from regshift.session import saved
 
 #: Most labelled documents a classifier is fitted on.
 SAMPLE_ROWS = 20_000
@@ -20,30 +17,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lowest and the highest hash of each text's word pairs, which near copies mostly share."""
-    for batch in batches:
-        for piece in words.pieces(batch):
-            found, at = words.shingle_sets(piece.column("text"), 2)
-            padded = np.append(found, np.uint64(0)).view(np.int64)
-            filled = at[1:] > at[:-1]
-            low, high = (np.where(filled, padded[np.where(filled, i, len(found))], 0) for i in (at[:-1], at[1:] - 1))
-            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("doc_id", "text", "label")), pa.array(low), pa.array(high)],
-                                             ["doc_id", "text", "label", "low", "high"])
-
-
 def sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, rows: int = SAMPLE_ROWS) -> DataFrame:
     """(text, label) of at most ``rows`` labelled documents, the same ones in every run.
 
     ``learn_from`` is a condition on ``doc_id``. Documents with a null label or id are left out;
     the choice depends on the ids only, so it is spread evenly over the corpus. Of near copies
-    in the sample only one stays, else their chance words would look telling.
+    in the sample (80 % of their five-word shingles, see ``similar_components``) only one stays, else their
+    chance words would look telling. Texts without words count as copies of each other.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & learn_from).select("doc_id", F.col(label).cast("int").alias("label")) \
         .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
-    marked = texts.select("doc_id", "text", "label").mapInArrow(_marks, "doc_id long, text string, label int, low long, high long")
-    for mark in ("low", "high"):
-        marked = marked.groupBy(mark).agg(F.min(F.struct("doc_id", "label", "text", *({"low", "high"} - {mark}))).alias("one")) \
-            .select(mark, "one.*")
-    return marked.select("text", "label")
+    texts = saved(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id"))
+    groups = jaccard_join.similar_components(texts, k=5, percent=80)
+    first = groups.groupBy(F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component")).agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("one")).select("one.*")

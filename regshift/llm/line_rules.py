@@ -22,6 +22,7 @@ from regshift.llm import words
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOL = re.compile(r"[#*$%&|<>]")
 SENTENCE_MARK = re.compile(r"[.,;:!?…。、！？।؟،]")
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SHOUTED = re.compile(r"!!+|\?\?+")
 SEPARATORS = {"|", ">", ">>", "»", "«", "•", "·", "/", "::"}
 BOILERPLATE = re.compile(
@@ -76,7 +77,7 @@ def _clean(text: str) -> tuple[str, Counter, int, int]:
             seen.add(line)
             if fault := line_fault(line):
                 faults[fault] += 1
-                lost += len(line.split())
+                lost += len(WORD.findall(line))
                 continue
         kept.append(line)
     return "\n".join(kept), faults, lost, repeats

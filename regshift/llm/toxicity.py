@@ -67,24 +67,25 @@ class ToxicityModel:
 
 def maximal_segments(weights: Iterable[float]) -> list[tuple[int, int, float]]:
     """(start, end, sum) of all maximal-scoring segments of a sequence, in order, in linear time."""
-    stack: list[tuple[int, int, float, float]] = []  # start, end, total before it, total after it
+    # Start, end, total before it, total after it, and the place of the last earlier segment with a lower total before it.
+    stack: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, weight in enumerate(weights):
         before, total = total, total + weight
         if weight <= 0:
             continue
         start, left = i, before
-        while stack:
+        while True:
             # Segments that begin higher can't be the left part of a better one.
             j = len(stack) - 1
             while j >= 0 and stack[j][2] >= left:
-                j -= 1
+                j = stack[j][4]
             if j < 0 or stack[j][3] >= total:
                 break
             start, left = stack[j][0], stack[j][2]
             del stack[j:]
-        stack.append((start, i + 1, left, total))
-    return [(start, end, after - before) for start, end, before, after in stack]
+        stack.append((start, i + 1, left, total, j))
+    return [(start, end, after - before) for start, end, before, after, _ in stack]
 
 
 def _terms(text: str) -> set[str]:

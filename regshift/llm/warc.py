@@ -110,7 +110,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
 
 def revisits(headers: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """(page_id, refers_to) of the records whose payload the response of the largest ``page_id`` with it keeps.
+    """(page_id, payload_digest, refers_to) of the records whose payload the response of the largest ``page_id`` with it keeps.
 
     Only responses hold a payload; revisits that are there already refer to the one that is kept, too.
     """
@@ -118,7 +118,7 @@ def revisits(headers: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataF
     large = headers.where(F.col("payload_bytes") >= least_bytes).select("page_id", "payload_digest", response.alias("response"))
     kept = large.groupBy("payload_digest").agg(F.max(F.when(F.col("response"), F.col("page_id"))).alias("refers_to"), F.min("page_id").alias("least"), F.max("page_id").alias("most")) \
         .where("refers_to IS NOT NULL AND least != most").select("payload_digest", "refers_to")
-    return large.drop("response").join(kept, "payload_digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return large.drop("response").join(kept, "payload_digest").where("page_id != refers_to").select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def deduplicate(spark: SparkSession, source: str, target: str, least_bytes: int = LEAST_SHARED_BYTES) -> None:
@@ -129,7 +129,8 @@ def deduplicate(spark: SparkSession, source: str, target: str, least_bytes: int
     refer to the response that keeps their payload, or as before if ``source`` has none or it is smaller.
     """
     found = revisits(read_records(spark, source, payloads=False), least_bytes).withColumnRenamed("refers_to", "original")
-    joined = read_records(spark, source).join(found, "page_id", "left")
+    # A page may have been captured several times, with other payloads.
+    joined = read_records(spark, source).join(found, ["page_id", "payload_digest"], "left")
     revisit = F.col("original").isNotNull() | (F.col("record_type") == "revisit")
     _write(_record(F.when(revisit, "revisit").otherwise("response"), F.col("page_id"), F.col("url"), F.col("date"), F.col("payload_digest"),
                    F.col("payload_bytes"), F.when(~revisit, F.col("payload")), F.coalesce("original", "refers_to")), joined, target)

@@ -91,3 +91,35 @@ def test_sample_is_bounded_and_counts_copies_once(spark):
     texts = [r.text for r in labelled.sample(docs, labels, "good", F.col("doc_id") < 100).collect()]
     assert len(texts) == len(set(texts)) == 51
     assert labelled.sample(docs, labels, "good", F.lit(True), rows=20).count() == pytest.approx(15, abs=5)
+
+
+def test_segments_of_many_lone_hits_take_linear_time():
+    def steps(n: int) -> int:
+        class Counted(float):
+            seen = 0
+
+            def __ge__(self, other):
+                Counted.seen += 1
+                return float(self) >= other
+
+            def __add__(self, other):
+                return Counted(float(self) + other)
+
+            __radd__ = __add__
+
+        weights = [Counted(1.0 if i % 2 else -1.5) for i in range(n)]
+        assert len(toxicity.maximal_segments(weights)) == n // 2
+        return Counted.seen
+
+    assert steps(16_000) < 3 * steps(8_000)
+
+
+def test_sample_keeps_unlike_documents_and_one_of_near_copies(spark):
+    rng = random.Random(9)
+    # Made-up texts that all share a common word pair and little else; then ten near copies of one.
+    unlike = [" ".join(["of", "the", *rng.choices([f"v{i}" for i in range(3000)], k=60)]) for _ in range(40)]
+    copies = [unlike[0] + f" end{i}" for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(unlike + copies)), "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("toxic"))
+    got = sorted(row.text for row in labelled.sample(docs, labels, "toxic", F.lit(True)).collect())
+    assert got == sorted(unlike)

@@ -68,6 +68,15 @@ def test_archives_that_hold_revisits_keep_every_payload(spark):
         assert [(r.page_id, r.record_type, r.refers_to, r.payload) for r in got] == want
 
 
+def test_pages_captured_several_times_keep_every_payload(spark):
+    first, second = fresh_folder(spark, "test-captures"), fresh_folder(spark, "test-archives")
+    captures = [(5, "a" * 2000), (9, "a" * 2000), (5, "b" * 2000), (7, "b" * 2000), (7, "c" * 2000), (8, "c" * 2000)]
+    warc.write_captures(spark.createDataFrame([(i, "u", html) for i, html in captures], "page_id long, url string, html string"), first)
+    warc.deduplicate(spark, first, second)
+    got = [(r.page_id, r.refers_to, r.payload) for r in warc.read_records(spark, second).collect()]
+    assert sorted(got, key=str) == sorted([(5, 9, None), (9, None, "a" * 2000), (5, 7, None), (7, None, "b" * 2000), (7, 8, None), (8, None, "c" * 2000)], key=str)
+
+
 def test_pages_without_rows(spark, pages):
     none = pages.limit(0)
     first, second = fresh_folder(spark, "test-captures"), fresh_folder(spark, "test-archives")

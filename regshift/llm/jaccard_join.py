@@ -8,8 +8,8 @@ first ``n - ceil(t * n) + 1`` (its prefix) to be compared. Steps:
    first, then the frequent ones by count.
 2. Collapse documents with the same prefix and set size into one group, and list
    groups by prefix shingle.
-3. Pair each group of a list with the group of it that has the fewest shingles of its
-   own, mostly the text that the others are copies of. Pairs whose sizes and shared
+3. Pair each group of a list with the one whose shingle comes first in its order: it has the
+   fewest shingles of its own, so it is mostly the text that the others are copies of. Pairs whose sizes and shared
    prefix shingles leave room for the threshold are expanded to their distinct member
    sets and verified on the whole sets. This joins most copies of one text with as many
    pairs as copies.
@@ -87,7 +87,7 @@ def shingle_frequencies(docs: DataFrame, k: int) -> Frequencies:
 
 
 def _profiles(docs: DataFrame, k: int, percent: int, frequencies: Frequencies) -> DataFrame:
-    """For each document its set's size, number of rare shingles, fingerprint (two hashes), prefix and signature."""
+    """For each document its set's size, fingerprint (two hashes), prefix and signature."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,18 +104,17 @@ def _profiles(docs: DataFrame, k: int, percent: int, frequencies: Frequencies) -
                 np.bitwise_or.at(bits, doc * SIGNATURE_LONGS + (found & np.uint64(SIGNATURE_LONGS - 1)).astype(np.int64),
                                  np.uint64(1) << ((found >> np.uint64(8)) & np.uint64(63)))
                 frequency = shared.value.of(found)
-                rare = np.bincount(doc[frequency == 0], minlength=len(n))
                 ranked = found[np.lexsort((found, frequency, doc))]
                 length = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
                 kept = ranked[np.arange(len(found)) - np.repeat(at[:-1], n) < np.repeat(length, n)]
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id"), pa.array(n), pa.array(rare), *map(pa.array, prints),
+                    piece.column("doc_id"), pa.array(n), *map(pa.array, prints),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(kept.view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * SIGNATURE_LONGS), pa.array(bits.view(np.int64))),
-                ], ["doc_id", "n", "rare", "print_a", "print_b", "prefix", "signature"])
+                ], ["doc_id", "n", "print_a", "print_b", "prefix", "signature"])
 
-    return docs.mapInArrow(profile, "doc_id long, n long, rare long, print_a long, print_b long, prefix array<long>, signature array<long>")
+    return docs.mapInArrow(profile, "doc_id long, n long, print_a long, print_b long, prefix array<long>, signature array<long>")
 
 
 def _sets(docs: DataFrame, k: int) -> DataFrame:
@@ -190,30 +189,35 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     filled = profiles.where("n > 0 AND doc_id IS NOT NULL")
 
     members = saved(filled.groupBy("print_a", "print_b").agg(
-        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.xxhash64(F.first("prefix")).alias("prefix_hash")))
+        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first(F.xxhash64("prefix")).alias("prefix_hash")))
     groups = filled.groupBy("n", F.xxhash64("prefix").alias("prefix_hash")).agg(
-        F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare"), (F.min("print_a") != F.max("print_a")).alias("varied"))
-    listed = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "group", "rare", "varied")
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("groups"), F.min_by("group", F.struct("rare", "group")).alias("leader"), F.max("varied").alias("varied"))
-    lists = saved(listed.drop("rare", "varied").join(shared.where("groups > 1 OR varied").select("shingle", "leader"), "shingle"))
+        F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"), (F.min("print_a") != F.max("print_a")).alias("varied"))
+    listed = groups.select(F.posexplode("prefix").alias("pos", "shingle"), "group", "n", "varied")
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("groups"), F.max("varied").alias("varied"))
+    lists = saved(listed.drop("varied").join(shared.where("groups > 1 OR varied").select("shingle"), "shingle"))
 
     group_nodes = members.groupBy("n", "prefix_hash").agg(F.min("node").alias("group"))
     grouped = members.join(group_nodes, ["n", "prefix_hash"])
     within = grouped.where("node != group").select(F.col("group").alias("src"), F.col("node").alias("dst"))
     prefixes = filled.select(F.col("doc_id").alias("group"), "n", "prefix")
-    leads = lists.where("group != leader").select("leader", "group").distinct() \
+    # Where a shingle comes first, few shingles are rarer: the text that the others are copies of.
+    leaders = lists.groupBy("shingle").agg(F.min(F.struct("pos", "group", "n")).alias("r"))
+    leads = lists.alias("l").join(leaders, "shingle").where((F.col("l.group") != F.col("r.group")) & _sizes_fit(F.col("l.n"), F.col("r.n"), percent) & _places_allow(percent)) \
+        .select(F.col("r.group").alias("leader"), "l.group").distinct()
+    signatures = filled.select(F.col("doc_id").alias("node"), "n", *(F.col("signature")[i].alias(f"bits_{i}") for i in range(SIGNATURE_LONGS)))
+    leads = leads.join(signatures.alias("l"), F.expr("group = l.node")).join(signatures.alias("r"), F.expr("leader = r.node")) \
+        .where(_room_for_overlap(percent)).select("leader", "group") \
         .join(prefixes, "group").withColumnsRenamed({"n": "n_b", "prefix": "b"}) \
         .join(prefixes.withColumnRenamed("group", "leader"), "leader") \
-        .where(_sizes_fit(F.col("n"), F.col("n_b"), percent) & _prefixes_allow(F.size(F.array_intersect("prefix", "b")), F.col("n"), F.col("n_b"), percent))
+        .where(_prefixes_allow(F.size(F.array_intersect("prefix", "b")), F.col("n"), F.col("n_b"), percent))
     led = leads.select("leader", "group").join(grouped.select("group", "node"), "group").select(F.col("leader").alias("src"), F.col("node").alias("dst"))
     links = saved(_verified(saved(led.union(within).distinct()), docs, k, percent))
     labels = connected_components(links)
 
-    apart = lists.join(grouped.select("group", "node", "n"), "group").join(labels, "node", "left") \
+    apart = lists.join(grouped.select("group", "node"), "group").join(labels, "node", "left") \
         .select("shingle", "pos", "node", "n", F.coalesce("label", "node").alias("label"))
     mixed = apart.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    signed = saved(apart.join(mixed.select("shingle"), "shingle", "left_semi").join(
-        filled.select(F.col("doc_id").alias("node"), *(F.col("signature")[i].alias(f"bits_{i}") for i in range(SIGNATURE_LONGS))), "node"))
+    signed = saved(apart.join(mixed.select("shingle"), "shingle", "left_semi").join(signatures.drop("n"), "node"))
     rest = signed.alias("l").join(signed.alias("r"), F.expr("l.shingle = r.shingle AND l.label < r.label")
                                   & _sizes_fit(F.col("l.n"), F.col("r.n"), percent) & _places_allow(percent) & _room_for_overlap(percent)) \
         .select(F.col("l.node").alias("src"), F.col("r.node").alias("dst")).distinct()

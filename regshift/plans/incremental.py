@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regshift.functions.labels import ENABLED_CLASS, interface_kind, state_class
+from regshift.functions.labels import ENABLED_CLASS, interface_kind, role_label, state_class
 from regshift.functions.rut import CATCH_ALL_RUT
-from regshift.operators import cleanup, outcomes, reconcile, registry, upkeep
+from regshift.operators import cleanup, outcomes, reconcile, registry
 from regshift.operators import dimensions as dims
 from regshift.operators import feed as feed_ops
 from regshift.operators.joins import skew_join
@@ -50,11 +50,11 @@ def append_users(people: DataFrame, held: DataFrame, labels: DataFrame, store: T
     return store.append("usuario", assign_dense_ids(rows, ["rut", "idtipousuario", "fechainicio"], start=_next_id(held)))
 
 
-def _new_users(source: Mapping[str, DataFrame], held: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to add, rows of unknown role) for people, roles and enrolments that the target lacks."""
+def _candidate_users(source: Mapping[str, DataFrame], labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(users that the legacy registry gives, those of them whose role the target lacks)."""
     people = registry.users_first_wins(source["usuario"], source["dispositivo_usuario"], source["macs"])
     states = source["estado"].select(F.col("id").alias("id_estado"), state_class(F.col("nombre")).alias("state_class"))
-    rows = _as_target_users(upkeep.users_to_add(people, held, labels).join(states, "id_estado", "left"), labels)
+    rows = _as_target_users(people.withColumn("role", role_label(F.col("id_tipo_us"))).join(states, "id_estado", "left"), labels)
     return rows.where("idtipousuario IS NOT NULL").drop("id_tipo_us"), rows.where("idtipousuario IS NULL")
 
 
@@ -90,12 +90,15 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
     labels = run.write_parquet(target["dimension"].unionByName(added_labels), "dimensions")
     store.append_dimensions(labels)
 
-    new_users, unknown_role = _new_users(source, target["usuario"], labels)
-    new_users = run.write_parquet(assign_dense_ids(new_users, ["rut", "idtipousuario", "fechainicio"], start=_next_id(target["usuario"])), "new_users")
-    added_users, removed = cleanup.user_cleanup(new_users)
+    # Cleaned before they are compared with the target, so a later run does not bring back users that clean-up removed.
+    order = ["rut", "idtipousuario", "fechainicio"]
+    candidates, unknown_role = _candidate_users(source, labels)
+    cleaned, removed = cleanup.user_cleanup(run.write_parquet(assign_dense_ids(candidates, order), "candidate_users"))
     audit = run.write_parquet(rejected_users(source, removed, unknown_role), "rejected_users")
     write_report(audit, run.path("rejected_users_list"), audit.columns)
-    users = store.append("usuario", target["usuario"].unionByName(added_users))
+    same = F.expr("c.rut = h.rut AND c.idtipousuario = h.idtipousuario AND c.fechainicio <=> h.fechainicio")
+    lacking = cleaned.alias("c").join(target["usuario"].alias("h"), same, "left_anti").drop("id")
+    users = store.append("usuario", target["usuario"].unionByName(assign_dense_ids(lacking, order, start=_next_id(target["usuario"]))))
 
     owners = outcomes.migrating_owners(source["usuario"], source["dispositivo_usuario"], source["macs"])
     if not target["usuario"].where(F.col("rut") == CATCH_ALL_RUT).isEmpty():

@@ -15,7 +15,8 @@ first ``n - ceil(t * n) + 1`` (its prefix) to be compared. Steps:
    pairs as copies.
 4. Pair what is still apart: members of one list in different components, filtered
    by size, bit signature and the shingle's place in both sets: what comes before the
-   first shared one is in one set only. Verify these, too.
+   first shared one is in one set only. Long sets fill their signatures, so the prefixes
+   are compared as well. Verify these, too.
 
 Equal sets are one member from the start, and a pair whose ends are already
 connected is never built, so thousands of copies cost thousands of rows, not
@@ -173,6 +174,17 @@ def _prefixes_allow(common: Column, a: Column, b: Column, percent: int) -> Colum
     return (100 + percent) * (common + rest) >= percent * (a + b)
 
 
+def _overlapping(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (src, dst) whose prefixes share enough shingles for the threshold."""
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    prefixes = saved(prefixes.join(named, "doc_id", "left_semi").select("doc_id", "n", "prefix"))
+    one, other = (prefixes.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("prefix").alias(f"prefix_{end}"))
+                  for end in ("src", "dst"))
+    common = F.size(F.array_intersect("prefix_src", "prefix_dst"))
+    return pairs.join(one, "src").join(other, "dst") \
+        .where(_prefixes_allow(common, F.col("n_src"), F.col("n_dst"), percent)).select("src", "dst")
+
+
 def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents connected by links of at least ``percent`` % similarity.
 
@@ -199,18 +211,15 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     group_nodes = members.groupBy("n", "prefix_hash").agg(F.min("node").alias("group"))
     grouped = members.join(group_nodes, ["n", "prefix_hash"])
     within = grouped.where("node != group").select(F.col("group").alias("src"), F.col("node").alias("dst"))
-    prefixes = filled.select(F.col("doc_id").alias("group"), "n", "prefix")
     # Where a shingle comes first, few shingles are rarer: the text that the others are copies of.
     leaders = lists.groupBy("shingle").agg(F.min(F.struct("pos", "group", "n")).alias("r"))
     leads = lists.alias("l").join(leaders, "shingle").where((F.col("l.group") != F.col("r.group")) & _sizes_fit(F.col("l.n"), F.col("r.n"), percent) & _places_allow(percent)) \
         .select(F.col("r.group").alias("leader"), "l.group").distinct()
     signatures = filled.select(F.col("doc_id").alias("node"), "n", *(F.col("signature")[i].alias(f"bits_{i}") for i in range(SIGNATURE_LONGS)))
     leads = leads.join(signatures.alias("l"), F.expr("group = l.node")).join(signatures.alias("r"), F.expr("leader = r.node")) \
-        .where(_room_for_overlap(percent)).select("leader", "group") \
-        .join(prefixes, "group").withColumnsRenamed({"n": "n_b", "prefix": "b"}) \
-        .join(prefixes.withColumnRenamed("group", "leader"), "leader") \
-        .where(_prefixes_allow(F.size(F.array_intersect("prefix", "b")), F.col("n"), F.col("n_b"), percent))
-    led = leads.select("leader", "group").join(grouped.select("group", "node"), "group").select(F.col("leader").alias("src"), F.col("node").alias("dst"))
+        .where(_room_for_overlap(percent)).select(F.col("leader").alias("src"), F.col("group").alias("dst"))
+    led = _overlapping(saved(leads), filled, percent).withColumnRenamed("dst", "group") \
+        .join(grouped.select("group", "node"), "group").select("src", F.col("node").alias("dst"))
     links = saved(_verified(saved(led.union(within).distinct()), docs, k, percent))
     labels = connected_components(links)
 
@@ -221,7 +230,7 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     rest = signed.alias("l").join(signed.alias("r"), F.expr("l.shingle = r.shingle AND l.label < r.label")
                                   & _sizes_fit(F.col("l.n"), F.col("r.n"), percent) & _places_allow(percent) & _room_for_overlap(percent)) \
         .select(F.col("l.node").alias("src"), F.col("r.node").alias("dst")).distinct()
-    more = saved(_verified(saved(rest), docs, k, percent))
+    more = saved(_verified(saved(_overlapping(saved(rest), filled, percent)), docs, k, percent))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

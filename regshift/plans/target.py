@@ -106,7 +106,7 @@ UNION ALL SELECT 'exceptions', 'expired', expired FROM ({EXCEPTION_COUNTS_SQL})
 UNION ALL SELECT 'exceptions', 'over_limit', over_limit FROM ({EXCEPTION_COUNTS_SQL})
 """
 
-_KEPT = f"""{FEED_ACCEPTED_CTE},
+KEPT_MACS_CTE = f"""{FEED_ACCEPTED_CTE},
 kept AS (SELECT * FROM target_macs WHERE mac IN (SELECT mac FROM feed_mac)),
 conf AS (SELECT iddispositivo, count(*) AS n FROM kept GROUP BY iddispositivo HAVING count(*) > 2)
 """
@@ -116,15 +116,15 @@ WITH {FEED_ACCEPTED_CTE}
 SELECT * FROM target_macs t WHERE NOT EXISTS (SELECT 1 FROM feed_mac f WHERE f.mac = t.mac)
 """
 
-CONFLICTING_DEVICES_SQL = f"WITH {_KEPT} SELECT iddispositivo, n FROM conf"
+CONFLICTING_DEVICES_SQL = f"WITH {KEPT_MACS_CTE} SELECT iddispositivo, n FROM conf"
 
 DELETE_CONFLICTING_DEVICES_SQL = f"""
-WITH {_KEPT}
+WITH {KEPT_MACS_CTE}
 SELECT * FROM target_usuariosequipos WHERE idequipo NOT IN (SELECT iddispositivo FROM conf)
 """
 
 CONFLICT_REPORT_SQL = f"""
-WITH {_KEPT}
+WITH {KEPT_MACS_CTE}
 SELECT l.idequipo AS iddispositivo, l.idusuario, u.rut, u.fechainicio, u.fechatermino, k.mac
 FROM target_usuariosequipos l
 JOIN target_usuario u ON u.id = l.idusuario
@@ -133,7 +133,7 @@ JOIN kept k ON k.iddispositivo = l.idequipo
 """
 
 RECONCILE_AND_CLEAN_TARGET_SQL = f"""
-WITH {_KEPT}
+WITH {KEPT_MACS_CTE}
 SELECT * FROM kept WHERE iddispositivo NOT IN (SELECT iddispositivo FROM conf)
 """
 

@@ -7,6 +7,7 @@ import tempfile
 
 from regshift.operators import feed as feed_ops
 from regshift.sources.feed_files import scan_feed_files
+from regshift.streaming.feed_folder import run_feed_folder_stream
 
 
 def _write(folder, name, data: bytes):
@@ -56,3 +57,35 @@ def test_large_file_split_into_blocks_keeps_line_numbers(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i + 1: line for i, line in enumerate(rows)}
+
+
+def test_split_size_may_change_between_planning_and_reading(spark):
+    folder = tempfile.mkdtemp(prefix="feed-files-")
+    # Made-up file of many splits.
+    rows = [f"{i:012x},host{i}" for i in range(20000)]
+    _write(folder, "big.csv", "\n".join(rows).encode())
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        lines = scan_feed_files(spark, folder)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "70000")
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i + 1: line for i, line in enumerate(rows)}
+
+
+def test_files_that_arrive_after_a_stop_are_read_once(spark):
+    folder, root = tempfile.mkdtemp(prefix="feed-arriving-"), tempfile.mkdtemp(prefix="feed-run-")
+
+    def listed() -> dict:
+        found = run_feed_folder_stream(spark, folder, root, files_per_batch=1)
+        return {r["mac"]: (r["hostname"], r["n_lines"]) for r in found.collect()}
+
+    assert listed() == {}
+    # Made-up allow-lists; the later file by name arrives first.
+    _write(folder, "2020-02.csv", b"m1,new\r\nm2,only\nno comma\nm1,newest")
+    assert listed() == {"m1": ("newest", 2), "m2": ("only", 1)}
+    _write(folder, "2020-01.csv", b"m1,old\nm3,x\n")
+    _write(folder, "notes.txt", b"m9,ignored\n")
+    assert listed() == {"m1": ("newest", 3), "m2": ("only", 1), "m3": ("x", 1)}
+    assert listed() == {"m1": ("newest", 3), "m2": ("only", 1), "m3": ("x", 1)}

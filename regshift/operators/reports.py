@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regshift.operators.cleanup import DEFAULT_CUTOFF
@@ -64,24 +64,39 @@ def exception_counts(users: DataFrame, links: DataFrame, cutoff: dt.date = DEFAU
 
 def statistics_report(users: DataFrame, links: DataFrame, macs: DataFrame,
                       cutoff: dt.date = DEFAULT_CUTOFF, limit: int = DEFAULT_DEVICE_LIMIT) -> DataFrame:
-    """All statistics as (section, label, n) rows."""
-    totals = entity_totals(users, links, macs).select(
-        F.lit("totals").alias("section"), F.col("entity").alias("label"), "n")
-    by_role = users_by_role(users).select(
-        F.lit("users_by_role").alias("section"), F.col("idtipousuario").cast("string").alias("label"), "n")
-    dev_role = devices_by_role(links, users).select(
-        F.lit("devices_by_role").alias("section"), F.col("idtipousuario").cast("string").alias("label"), "n")
-    by_kind = macs_by_interface(macs).select(
-        F.lit("macs_by_interface").alias("section"), F.col("tipointerfaz").alias("label"), "n")
-    exc = exception_counts(users, links, cutoff, limit)
-    exceptions = exc.select(
-        F.lit("exceptions").alias("section"),
-        F.explode(F.array(
-            F.struct(F.lit("expired").alias("label"), F.col("expired").alias("n")),
-            F.struct(F.lit("over_limit").alias("label"), F.col("over_limit").alias("n")),
-        )).alias("e"),
-    ).select("section", "e.label", "e.n")
-    out = totals
-    for part in (by_role, dev_role, by_kind, exceptions):
-        out = out.unionByName(part)
-    return out.select("section", "label", F.col("n").cast("long"))
+    """All statistics as (section, label, n) rows, from one scan of each table."""
+    # Links counted by user and, beside that, by device; a device's row has no user, so it joins no one.
+    counts = links.groupingSets([["idusuario"], ["idequipo"]], "idusuario", "idequipo") \
+        .agg(F.count("*").alias("links"), F.grouping("idusuario").alias("of_device"))
+    counts = counts.withColumn("device", F.coalesce("idequipo", F.lit(0)))
+    people = users.select(F.col("id").alias("idusuario"), F.lit(0).alias("device"), "idtipousuario", "fechatermino",
+                          F.lit(True).alias("user"))
+    # Joined on the device too, which spreads the devices' rows over all tasks.
+    by_role = people.join(counts, ["idusuario", "device"], "full").groupBy("idtipousuario").agg(
+        F.count("user").alias("users"),
+        F.sum(F.when(F.col("user"), F.col("links"))).alias("links"),
+        F.count_if((F.col("of_device") == 1) & F.col("idequipo").isNotNull()).alias("devices"),
+        F.count_if(F.col("fechatermino") < F.lit(cutoff)).alias("expired"),
+        F.count_if(F.col("user") & (F.col("links") > limit)).alias("over_limit"),
+    )
+    of_people = by_role.agg(
+        *(F.sum(c).alias(c) for c in ("users", "devices", "expired", "over_limit")),
+        F.collect_list(F.struct(F.col("idtipousuario").cast("string").alias("role"), "users", "links")).alias("roles"),
+    ).select(F.explode(F.concat(
+        F.array(_entry("totals", "users", F.col("users")), _entry("totals", "devices", F.col("devices")),
+                _entry("exceptions", "expired", F.col("expired")), _entry("exceptions", "over_limit", F.col("over_limit"))),
+        F.transform(F.filter("roles", lambda r: r.users > 0), lambda r: _entry("users_by_role", r.role, r.users)),
+        F.transform(F.filter("roles", lambda r: r.links.isNotNull()), lambda r: _entry("devices_by_role", r.role, r.links)),
+    )).alias("e"))
+    of_macs = macs_by_interface(macs).agg(
+        F.sum("n").alias("macs"), F.collect_list(F.struct("tipointerfaz", "n")).alias("kinds"),
+    ).select(F.explode(F.concat(
+        F.array(_entry("totals", "macs", F.col("macs"))),
+        F.transform("kinds", lambda k: _entry("macs_by_interface", k.tipointerfaz, k.n)),
+    )).alias("e"))
+    return of_people.unionByName(of_macs).select("e.*")
+
+
+def _entry(section: str, label: str | Column, n: Column) -> Column:
+    return F.struct(F.lit(section).alias("section"), (F.lit(label) if isinstance(label, str) else label).alias("label"),
+                    F.coalesce(n, F.lit(0)).cast("long").alias("n"))

@@ -3,8 +3,10 @@
 *Learning.* From labelled documents, every word and every word beginning is
 counted once per document and class. Its log-odds between the classes are
 smoothed by a Dirichlet prior in proportion to its overall rate, and divided by
-their standard deviation; terms that stand out are kept with their log-odds, all
-other words cost a small constant.
+their standard deviation; terms that stand out and are several times likelier in
+toxic documents are kept with their log-odds. All other words cost a constant, large
+enough for the words of harmless texts to lose on average: else long texts would gain
+by their length alone, and chance could not be told from evidence.
 
 *Search.* A linear scan over the words of a text finds every maximal segment:
 those whose score no extension or part exceeds.
@@ -114,16 +116,29 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _telling_terms(counts: DataFrame, toxic: int, clean: int, prior: float, least: float, most_terms: int) -> dict[str, float]:
+def _telling_terms(counts: DataFrame, toxic: int, clean: int, prior: float, least: float, least_odds: float, most_terms: int) -> dict[str, float]:
     """Log-odds of the ``most_terms`` terms that stand out most for toxic documents."""
     share = prior * (F.col("toxic") + F.col("clean")) / (toxic + clean)
     odds = [F.log((F.col(name) + share) / (total + prior - F.col(name) - share)) for name, total in (("toxic", toxic), ("clean", clean))]
     spread = F.sqrt(1 / (F.col("toxic") + share) + 1 / (F.col("clean") + share))
     rows = counts.where("toxic >= 3").select("term", (odds[0] - odds[1]).alias("odds"), ((odds[0] - odds[1]) / spread).alias("z")) \
-        .where(F.col("z") >= least).orderBy(F.desc("z"), "term").limit(most_terms).collect()
+        .where((F.col("z") >= least) & (F.col("odds") >= least_odds)).orderBy(F.desc("z"), "term").limit(most_terms).collect()
     return {row["term"]: row["odds"] for row in rows}
 
 
+def _cost(harmless: DataFrame, terms: dict[str, float], least: float) -> float:
+    """What a word without weight costs, so that the words of harmless texts lose at least as much as they gain by chance."""
+    known = ToxicityModel(terms, 0.0, 1.0, 1.0, 0.0, 1.0)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = [known.weight(word) for text in batch.column("text").to_pylist() for word in WORD.findall((text or "").lower())]
+            yield pa.RecordBatch.from_pylist([{"gain": math.fsum(weights), "others": sum(x <= 0 for x in weights)}])
+
+    gain, others = harmless.select("text").mapInArrow(gains, "gain double, others long").agg(F.sum("gain"), F.sum("others")).first()
+    return max(least, 2 * (gain or 0.0) / max(1, others or 0))
+
+
 def _decay(weights: np.ndarray, counts: np.ndarray) -> float:
     """The positive root of ``mean(exp(decay * weight)) == 1`` over the words of harmless texts."""
     share = counts / counts.sum()
@@ -134,19 +149,21 @@ def _decay(weights: np.ndarray, counts: np.ndarray) -> float:
     return low
 
 
-def fit(labelled: DataFrame, prior: float = 100.0, least: float = 4.0, most_terms: int = 50_000, cost: float = 0.05) -> ToxicityModel | None:
+def fit(labelled: DataFrame, prior: float = 100.0, least: float = 4.0, least_odds: float = 2.0, most_terms: int = 50_000,
+        cost: float = 0.05) -> ToxicityModel | None:
     """Learn from the columns ``text`` and ``label`` (1 toxic, 0 not; other rows are left out).
 
-    ``labelled`` should be a bounded sample: it is read twice, and per document a
+    ``labelled`` should be a bounded sample: it is read three times, and per document a
     word count and its segment scores come to the driver. ``prior`` is the weight of the Dirichlet prior in documents,
-    ``least`` the standard deviations from which a term is telling, and ``cost``
-    what every other word costs. Returns None if a class has no document.
+    ``least`` the standard deviations and ``least_odds`` the log-odds from which a term is telling, and ``cost``
+    the least that every other word costs. Returns None if a class has no document.
     """
     labelled = labelled.where("label IN (0, 1)").select("text", F.col("label").cast("int").alias("label"))
     sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
-    terms = _telling_terms(_term_counts(labelled), sizes[1], sizes[0], prior, least, most_terms)
+    terms = _telling_terms(_term_counts(labelled), sizes[1], sizes[0], prior, least, least_odds, most_terms)
+    cost = _cost(labelled.where("label = 0"), terms, cost)
     draft = ToxicityModel(terms, cost, 1.0, 1.0, 0.0, 1.0)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,6 +67,29 @@ def test_passages_are_where_the_words_are(spark):
     assert toxicity.reject(docs, model).count() == 400
 
 
+def test_long_harmless_texts_are_not_toxic(spark):
+    rng = random.Random(8)
+    plain = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("alo", "emi", "ino", "oru")]
+    rows = []
+    for i in range(900):
+        # Toxic texts are longer, so that each common word is in more of them.
+        text = rng.choices(plain, k=80 if i % 3 == 0 else 25)
+        if i % 3 == 0:
+            text[40:43] = ["nastyword", "vileword", "nastyword"]  # invented stand-ins for insults
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(docs)
+    long_texts = spark.createDataFrame([(i, " ".join(rng.choices(plain, k=400))) for i in range(20)], "doc_id long, text string")
+    assert toxicity.reject(long_texts, model).count() == 20
+    assert all((r.toxicity >= 0.5) == (r.doc_id % 3 == 0) for r in toxicity.score(docs, model).collect())
+
+
+def test_cost_outweighs_chance_gains(spark):
+    texts = spark.createDataFrame([("alo alo emi ino",), (None,)], "text string")
+    assert toxicity._cost(texts, {"alo$": 3.0}, 0.05) == pytest.approx(6.0)
+    assert toxicity._cost(texts, {}, 0.05) == 0.05
+
+
 def test_additive_model_learns_an_interaction():
     random_numbers = np.random.default_rng(0)
     features = random_numbers.uniform(-1, 1, (4000, 4))

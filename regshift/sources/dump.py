@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from regshift.functions.copy_text import copy_fields, copy_line
 from regshift.operators.keys import assign_dense_ids
-from regshift.session import saved
+from regshift.session import checkpoint_root, saved
 
 SECTION_END = "\\."
 _HEADER = r'^COPY (?:\S+\.)?"?([^\s".]+)"? \((.*)\) FROM stdin;$'
@@ -126,6 +126,15 @@ def data_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
     return assign_dense_ids(rows, ["table_no", F.asc_nulls_first("key"), "line"], "position").select("position", "table_no", "table_name", "line")
 
 
+def in_one_part(rows: DataFrame) -> DataFrame:
+    """``rows`` in their order as a single partition.
+
+    Many tasks sort them first and keep the result, so the one task that reads it passes rows on and holds none.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint().coalesce(1)
+
+
 def write_dump(tables: Mapping[str, DataFrame], rows: DataFrame, path: str, sequences: bool = False, one_file: bool = False) -> None:
     """Write ``rows`` (from ``data_lines``) with headers and end marks, as text files that follow each other by name.
 
@@ -142,4 +151,4 @@ def write_dump(tables: Mapping[str, DataFrame], rows: DataFrame, path: str, sequ
     marked = spark.createDataFrame(marks, "table_no int, part int, line string").withColumn("position", F.lit(0).cast("long"))
     script = rows.withColumn("part", F.lit(1)).select("table_no", "part", "position", "line").unionByName(marked) \
         .orderBy("table_no", "part", "position").select("line")
-    (script.coalesce(1) if one_file else script).write.text(path)
+    (in_one_part(script) if one_file else script).write.text(path)

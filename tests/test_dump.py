@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from regshift import schemas
 from regshift.session import fresh_folder
@@ -46,6 +47,15 @@ def test_dump_reads_back_equal_however_it_is_split(spark, tables, split):
         assert _rows(dump.restore_table(lines, name, schemas.TABLES[name])) == _rows(table)
 
 
+def test_one_file_is_written_without_sorting_in_one_task(spark):
+    rows = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("n")).repartition(7).orderBy("n")
+    part = dump.in_one_part(rows)
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
+    assert part.rdd.getNumPartitions() == 1
+    assert [row.n for row in part.collect()] == list(range(5000))
+
+
 def test_text_between_sections_and_other_column_order(spark):
     path = fresh_folder(spark, "dump")
     text = ["-- made-up dump", "COPY other (v) FROM stdin;", "COPY public.marca (id, nombre) FROM stdin;", "\\.", "SET x = 1;", "",

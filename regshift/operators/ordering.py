@@ -31,8 +31,11 @@ def top_one(df: DataFrame, by: list[str], order: list[Column | str],
     unique; callers add tie-breaking columns to ``order`` otherwise.
     """
     columns = columns or [c for c in df.columns if c not in by]
-    packed = F.struct(*nulls_last_key(order), F.struct(*columns).alias("_row"))
-    return df.groupBy(*by).agg(F.min(packed).alias("_best")).select(*by, "_best._row.*")
+    # Columns that order the rows are packed once, as the packed rows are shuffled.
+    packed = {item: f"_best._v{i}" for i, item in enumerate(order) if isinstance(item, str)}
+    others = [F.struct(*rest).alias("_row")] if (rest := [c for c in columns if c not in packed]) else []
+    best = F.min(F.struct(*nulls_last_key(order), *others)).alias("_best")
+    return df.groupBy(*by).agg(best).select(*by, *(F.col(packed.get(c, f"_best._row.`{c}`")).alias(c) for c in columns))
 
 
 def descending(c: Column | str) -> Column:

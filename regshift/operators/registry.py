@@ -16,7 +16,7 @@ from regshift.functions.rut import CATCH_ALL_RUT, canonical_rut, is_placeholder_
 from regshift.operators.dimensions import with_new_role
 from regshift.operators.joins import skew_join
 from regshift.operators.keys import assign_dense_ids
-from regshift.operators.ordering import nulls_last_key, top_one
+from regshift.operators.ordering import top_one
 from regshift.operators.quality import filter_by_role
 
 DEVICE_COLUMNS = ["serial", "rut", "id_estado", "id_marca", "id_tipo_disp"]
@@ -46,10 +46,11 @@ def user_device_mac_join(usuario: DataFrame, devices: DataFrame, macs: DataFrame
     )
 
 
-def serials_with_macs(macs: DataFrame) -> DataFrame:
-    """Per serial that has MAC rows, its smallest MAC (NULLs last) as ``first_mac``."""
-    best = F.min(F.struct(*nulls_last_key(["mac"]), F.col("mac").alias("m")))
-    return macs.groupBy("serial").agg(best.alias("_b")).select("serial", F.col("_b.m").alias("first_mac"))
+def equipped_owners(devices: DataFrame, macs: DataFrame) -> DataFrame:
+    """(rut, serial, id_estado) per owner text of devices whose serial has a MAC row: the smallest
+    such serial, and its smallest state (NULLs last)."""
+    serials = macs.select("serial").distinct()
+    return top_one(devices.select("rut", "serial", "id_estado").join(serials, "serial", "left_semi"), ["rut"], ["serial", "id_estado"])
 
 
 def equipped_ruts(devices: DataFrame, macs: DataFrame) -> DataFrame:
@@ -58,38 +59,38 @@ def equipped_ruts(devices: DataFrame, macs: DataFrame) -> DataFrame:
     return devices.join(serials, "serial", "left_semi").select("rut").distinct()
 
 
-def users_without_equipment(usuario: DataFrame, devices: DataFrame, macs: DataFrame,
-                            state_id: int) -> DataFrame:
-    """Migrating users owning no device with a MAC (NULL RUTs included)."""
+def users_without_equipment(usuario: DataFrame, equipped: DataFrame, state_id: int) -> DataFrame:
+    """Migrating users whose RUT text is none of ``equipped`` (NULL RUTs included)."""
     users = filter_by_role(usuario)
-    return users.join(equipped_ruts(devices, macs), "rut", "left_anti").select(
+    return users.join(equipped.select("rut"), "rut", "left_anti").select(
         "rut", "fecha_ini", "fecha_fin", "id_tipo_us", F.lit(state_id).cast("long").alias("state_id")
     )
 
 
-def users_with_invalid_rut(usuario: DataFrame, devices: DataFrame, macs: DataFrame) -> DataFrame:
-    """Migrating users who own a device with a MAC but whose RUT text has no canonical form."""
+def users_with_invalid_rut(usuario: DataFrame, equipped: DataFrame) -> DataFrame:
+    """Migrating users whose RUT text is one of ``equipped`` but has no canonical form."""
     invalid = filter_by_role(usuario).where(F.col("rut").isNotNull() & canonical_rut(F.col("rut")).isNull())
-    return invalid.join(equipped_ruts(devices, macs), "rut", "left_semi").select("rut", "fecha_ini", "fecha_fin", "id_tipo_us")
+    return invalid.join(equipped.select("rut"), "rut", "left_semi").select("rut", "fecha_ini", "fecha_fin", "id_tipo_us")
 
 
-def users_first_wins(usuario: DataFrame, devices: DataFrame, macs: DataFrame) -> DataFrame:
-    """One candidate user per (canonical rut, role, start date).
+def candidate_users(usuario: DataFrame, equipped: DataFrame) -> DataFrame:
+    """One candidate user per (canonical rut, role, start date) of the owners that ``equipped_owners`` gives.
 
-    The winning user-device-MAC row is the smallest by serial, MAC, end date
-    and device state (NULLs last); it gives the end date and the state. MACs
-    are first reduced to the smallest per serial, which gives the same
-    winner without materialising every triple.
+    The winning user-device row is the smallest by serial, end date and device state (NULLs
+    last); it gives the end date and the state. No device but an owner text's first can win,
+    so users meet one row per text.
     """
-    pairs = user_device_pairs(usuario, devices,
-                              user_columns=("rut", "fecha_ini", "fecha_fin", "id_tipo_us"))
-    rows = pairs.join(serials_with_macs(macs), "serial").withColumn("rut", canonical_rut(F.col("rut")))
-    rows = rows.where(F.col("rut").isNotNull())
-    return top_one(rows, ["rut", "id_tipo_us", "fecha_ini"],
-                   ["serial", "first_mac", "fecha_fin", "id_estado"],
+    users = filter_by_role(usuario).select("rut", "fecha_ini", "fecha_fin", "id_tipo_us")
+    rows = users.join(equipped, "rut").withColumn("rut", canonical_rut(F.col("rut"))).where(F.col("rut").isNotNull())
+    return top_one(rows, ["rut", "id_tipo_us", "fecha_ini"], ["serial", "fecha_fin", "id_estado"],
                    ["fecha_fin", "id_estado"]).select("rut", "id_tipo_us", "fecha_ini", "fecha_fin", "id_estado")
 
 
+def users_first_wins(usuario: DataFrame, devices: DataFrame, macs: DataFrame) -> DataFrame:
+    """The candidate users of everyone who owns a device with a MAC."""
+    return candidate_users(usuario, equipped_owners(devices, macs))
+
+
 def devices_of_migrated_users(usuario: DataFrame, devices: DataFrame, target_users: DataFrame,
                               tipo_usuario: DataFrame) -> DataFrame:
     """Distinct device rows (placeholders excluded) of a migrating user whose

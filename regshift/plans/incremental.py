@@ -50,9 +50,9 @@ def append_users(people: DataFrame, held: DataFrame, labels: DataFrame, store: T
     return store.append("usuario", assign_dense_ids(rows, ["rut", "idtipousuario", "fechainicio"], start=_next_id(held)))
 
 
-def _candidate_users(source: Mapping[str, DataFrame], labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidate_users(source: Mapping[str, DataFrame], equipped: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(users that the legacy registry gives, those of them whose role the target lacks)."""
-    people = registry.users_first_wins(source["usuario"], source["dispositivo_usuario"], source["macs"])
+    people = registry.candidate_users(source["usuario"], equipped)
     states = source["estado"].select(F.col("id").alias("id_estado"), state_class(F.col("nombre")).alias("state_class"))
     rows = _as_target_users(people.withColumn("role", role_label(F.col("id_tipo_us"))).join(states, "id_estado", "left"), labels)
     return rows.where("idtipousuario IS NOT NULL").drop("id_tipo_us"), rows.where("idtipousuario IS NULL")
@@ -92,9 +92,10 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
 
     # Cleaned before they are compared with the target, so a later run does not bring back users that clean-up removed.
     order = ["rut", "idtipousuario", "fechainicio"]
-    candidates, unknown_role = _candidate_users(source, labels)
+    equipped = run.write_parquet(registry.equipped_owners(source["dispositivo_usuario"], source["macs"]), "equipped_owners")
+    candidates, unknown_role = _candidate_users(source, equipped, labels)
     cleaned, removed = cleanup.user_cleanup(run.write_parquet(assign_dense_ids(candidates, order), "candidate_users"))
-    audit = run.write_parquet(rejected_users(source, removed, unknown_role), "rejected_users")
+    audit = run.write_parquet(rejected_users(source, equipped, removed, unknown_role), "rejected_users")
     write_report(audit, run.path("rejected_users_list"), audit.columns)
     same = F.expr("c.rut = h.rut AND c.idtipousuario = h.idtipousuario AND c.fechainicio <=> h.fechainicio")
     lacking = cleaned.alias("c").join(target["usuario"].alias("h"), same, "left_anti").drop("id")

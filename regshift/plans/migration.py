@@ -62,14 +62,13 @@ LEGACY_DATES = {"fechainicio": "fecha_ini", "fechatermino": "fecha_fin"}
 USER_LIST_FIELDS = ["rut", "idtipousuario", "idestadousuario", "fechainicio", "fechatermino"]
 
 
-def rejected_users(source: Mapping[str, DataFrame], removed: DataFrame, unknown_role: DataFrame) -> DataFrame:
-    """One audit row per person left out, with the reason: no equipment, an invalid RUT, a
-    clean-up rule (``removed``) or a role that the target lacks."""
-    legacy = source["usuario"], source["dispositivo_usuario"], source["macs"]
-    no_equipment = registry.users_without_equipment(*legacy, dims.no_equipment_state_id(source["estado"]))
+def rejected_users(source: Mapping[str, DataFrame], equipped: DataFrame, removed: DataFrame, unknown_role: DataFrame) -> DataFrame:
+    """One audit row per person left out, with the reason: no equipment (not in ``equipped``), an
+    invalid RUT, a clean-up rule (``removed``) or a role that the target lacks."""
+    no_equipment = registry.users_without_equipment(source["usuario"], equipped, dims.no_equipment_state_id(source["estado"]))
     out = None
     for rows, role, reason in (
-        (no_equipment, "id_tipo_us", F.lit("no_equipment")), (registry.users_with_invalid_rut(*legacy), "id_tipo_us", F.lit("invalid_rut")),
+        (no_equipment, "id_tipo_us", F.lit("no_equipment")), (registry.users_with_invalid_rut(source["usuario"], equipped), "id_tipo_us", F.lit("invalid_rut")),
         (removed.withColumnsRenamed(LEGACY_DATES), "idtipousuario", F.col("reason")),
         (unknown_role.withColumnsRenamed(LEGACY_DATES), "id_tipo_us", F.lit("unknown_role")),
     ):
@@ -154,9 +153,8 @@ class Migration:
         # The allow-list has one row per accepted MAC, so its keys are the
         # distinct feed MACs; no second pass over the lines is needed.
         self._save("feed", "feed_macs", allow.select("mac"))
-        held = (self.target("macs").select("mac") if self.done(TABLE_STAGE["macs"])
-                else self.spark.createDataFrame([], "mac string"))
-        split = self._save("feed", "allow_split", feed_ops.split_known(allow, held))
+        split = self._save("feed", "allow_split", feed_ops.split_known(allow, self.target("macs"))
+                           if self.done(TABLE_STAGE["macs"]) else allow.withColumn("known", F.lit(False)))
         for name, flag in (("macs_exists", True), ("macs_not_exists", False)):
             write_delimited(split.where(F.col("known") == flag).select("mac", "hostname"),
                             self._path("feed", name + ".txt"))
@@ -176,8 +174,8 @@ class Migration:
 
     def stage_users(self) -> list[str]:
         s = self.snap
-        candidates = registry.users_first_wins(s.usuario, s.dispositivo_usuario, s.macs)
-        candidates = dims.with_new_role(candidates, s.tipo_usuario)
+        equipped = self._save("users", "equipped_owners", registry.equipped_owners(s.dispositivo_usuario, s.macs))
+        candidates = dims.with_new_role(registry.candidate_users(s.usuario, equipped), s.tipo_usuario)
         states = dims.user_state_lookup(s.estado)
         enabled = states.where(F.col("class") == ENABLED_CLASS).agg(F.min("user_state_id")).first()[0]
         states = states.select(F.col("legacy_id").alias("id_estado"), "user_state_id")
@@ -197,7 +195,7 @@ class Migration:
         ).drop("id_tipo_us")
         keyed = self._save("users", "loaded", keyed)
         kept, removed = cleanup.user_cleanup(keyed.select(*cleanup.USER_COLUMNS))
-        audit = rejected_users(s, removed, rejected_role)
+        audit = rejected_users(s, equipped, removed, rejected_role)
         audit = self._save("users", "rejected_users", audit)
         write_report(audit, self._path("users", "list_users_delete.txt"), audit.columns)
         self._load("usuario", kept)

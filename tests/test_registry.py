@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from regshift.operators.registry import users_first_wins
 from regshift.plans import registry, target
 from regshift.sources.audit import read_audit
+from regshift.sources.tables import Snapshot
 from tests.conftest import assert_same
 
 D = ["serial", "rut", "id_estado", "id_marca", "id_tipo_disp"]
@@ -51,3 +53,9 @@ def test_jobs_append_to_one_audit(spark, small_dir):
 def test_append_writes_few_files(spark, small_dir):
     df = registry.target_table_append(spark, small_dir)
     assert len(df.inputFiles()) <= spark.read.parquet(f"{small_dir}/target_usuario.parquet").rdd.getNumPartitions()
+
+
+def test_candidate_users_need_no_mac_texts(spark, small_dir):
+    snap = Snapshot(spark, small_dir)
+    plan = users_first_wins(snap.usuario, snap.dispositivo_usuario, snap.macs)._jdf.queryExecution().toString()
+    assert "ReadSchema: struct<serial:string>" in plan and "ReadSchema: struct<mac:" not in plan

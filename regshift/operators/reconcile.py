@@ -26,6 +26,12 @@ def split_listed(target_macs: DataFrame, listed: DataFrame) -> tuple[DataFrame,
             target_macs.join(listed, "mac", "left_anti").select(*cols))
 
 
+def flag_listed(target_macs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Target MACs with ``listed``: whether the allow-list, one row per MAC, holds exactly that text."""
+    flags = listed.select("mac", F.lit(True).alias("listed"))
+    return target_macs.join(flags, "mac", "left").select(*target_macs.columns, F.coalesce("listed", F.lit(False)).alias("listed"))
+
+
 def conflicting_devices(kept_macs: DataFrame, limit: int = DEFAULT_MAC_LIMIT) -> DataFrame:
     """(iddispositivo, n) for devices holding more than ``limit`` kept MACs."""
     return (

@@ -271,9 +271,9 @@ class Migration:
         links = self.out("devices", "usuariosequipos")
         equipo = self.out("devices", "equipo")
         users = self.target("usuario")
-        kept, removed = reconcile.split_listed(macs, self.out("feed", "feed_macs"))
-        kept = self._save("reconcile", "kept_listed", kept)
-        removed = self._save("reconcile", "removed_unlisted", removed)
+        flagged = self._save("reconcile", "flagged_macs", reconcile.flag_listed(macs, self.out("feed", "feed_macs")))
+        kept = self._save("reconcile", "kept_listed", flagged.where("listed").drop("listed"))
+        removed = self._save("reconcile", "removed_unlisted", flagged.where("NOT listed").drop("listed"))
         write_report(removed, self._path("reconcile", "macs_eliminadas.txt"),
                      ["tipointerfaz", "mac", "iddispositivo"])
         conflicting = self._save("reconcile", "conflicting", reconcile.conflicting_devices(kept))

@@ -3,6 +3,8 @@ salted path of the skewed serial join."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from regshift.operators import feed as feed_ops
@@ -33,3 +35,15 @@ def test_salted_hot_serial_gives_same_rows(spark, odd_dir):
     finally:
         spark.conf.unset("regshift.skew.hotRows")
         spark.conf.unset("regshift.skew.sampleFraction")
+
+
+def test_names_of_owners_stay_out_of_the_steps_on_macs(spark, small_dir):
+    snap = Snapshot(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = unlisted_mac_owners(snap.macs, snap.dispositivo_usuario, snap.usuario, feed_ops.feed_macs(snap.feed_line))
+        shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffles and not [s for s in shuffles if "mac#" in s and "nom1#" in s]

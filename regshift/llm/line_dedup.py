@@ -98,8 +98,8 @@ def _runs(hashed: np.ndarray, first: np.ndarray, lines: np.ndarray) -> tuple[np.
     return np.where(begun, borders[line + 1], start), np.where(ended, borders[last], stop), hashes
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes of each window, and its place: its first word's number in the text times 2^32, plus that after its last."""
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, list[pa.Array]]]:
+    """Some texts, each one's first word, and the first word, end and two hashes of their windows."""
     for batch in batches:
         for piece in words.pieces(batch):
             data, starts, ends, first, lines, heads = _wrapped(piece.column("text"))
@@ -107,12 +107,23 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             hashed = words.word_hashes(data, starts, ends, lower=False)
             for start, stop, hashes in (_line_windows(hashed, first, heads), _runs(hashed, first, lines)):
-                text = np.searchsorted(first, start, side="right") - 1
-                rows = pa.array(text)
-                yield pa.RecordBatch.from_arrays([
-                    piece.column("id").take(rows), piece.column("text_hash").take(rows), pa.array((start - first[text] << 32) + stop - first[text]),
-                    *(pa.array(x.view(np.int64)) for x in hashes),
-                ], ["id", "text_hash", "span", "a", "b"])
+                yield piece, first, start, stop, [pa.array(x.view(np.int64)) for x in hashes]
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first hash of each window."""
+    for *_, (a, _) in _found(batches):
+        yield pa.RecordBatch.from_arrays([a], ["a"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes of each window, and its place: its first word's number in the text times 2^32, plus that after its last."""
+    for piece, first, start, stop, hashes in _found(batches):
+        text = np.searchsorted(first, start, side="right") - 1
+        rows = pa.array(text)
+        yield pa.RecordBatch.from_arrays([
+            piece.column("id").take(rows), piece.column("text_hash").take(rows), pa.array((start - first[text] << 32) + stop - first[text]), *hashes,
+        ], ["id", "text_hash", "span", "a", "b"])
 
 
 def without_windows(text: str, spans: np.ndarray) -> tuple[str, int]:
@@ -151,12 +162,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("doc")).withColumns({
         "id": F.col("doc.doc_id").cast("long"), "text_hash": F.xxhash64("doc.text")})
-    windows = rows.select("id", "text_hash", F.col("doc.text").cast("string").alias("text")) \
-        .mapInArrow(_windows, "id long, text_hash long, span long, a long, b long")
+    text = F.col("doc.text").cast("string").alias("text")
+    # Most windows occur once. One hash is enough to leave them out; the few others are then compared by both.
+    # What is joined is saved, so that adaptive execution can split the joins where a window is very common.
+    repeated = saved(rows.select(text).mapInArrow(_hashes, "a long").groupBy("a").count().where("count > 1").select("a"))
+    windows = saved(rows.select("id", "text_hash", text).mapInArrow(_windows, "id long, text_hash long, span long, a long, b long").join(repeated, "a"))
     place = F.struct("id", "text_hash", "span")
-    # Saved, so that the join below is one that adaptive execution can split where a window is very common.
-    repeated = saved(windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"))
-    covered = windows.join(repeated, ["a", "b"]).where(place != F.col("first")) \
+    first = saved(windows.groupBy("a", "b").agg(F.min(place).alias("first")))
+    covered = windows.join(first, ["a", "b"]).where(place != F.col("first")) \
         .groupBy("id", "text_hash").agg(F.collect_set("span").alias("windows"))
     same = F.col("r.id").eqNullSafe(F.col("c.id")) & (F.col("r.text_hash") == F.col("c.text_hash"))
     return rows.alias("r").join(covered.alias("c"), same, "left").select("doc", _cleaned("doc.text", "windows").alias("cleaned"))

@@ -222,3 +222,10 @@ def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
 def test_jobs_return_a_row_for_each_row(spark, odd_dir, job):
     table = "pages" if job in (jobs.main_texts, jobs.archived_pages) else "documents"
     assert job(spark, odd_dir).count() == jobs.read(spark, odd_dir, table).count()
+
+
+def test_windows_are_counted_by_the_hash_they_are_compared_by():
+    texts = [" ".join(f"w{i % 90}" for i in range(n)) + "\nend" for n in (0, 20, 70, 400)]
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4], "text_hash": [5, 6, 7, 8], "text": texts})
+    counted = [a for part in line_dedup._hashes([batch]) for a in part.column("a").to_pylist()]
+    assert counted and counted == [a for part in line_dedup._windows([batch]) for a in part.column("a").to_pylist()]

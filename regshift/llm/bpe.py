@@ -39,10 +39,13 @@ def _byte_letters() -> dict[int, str]:
 
 @dataclass
 class Vocabulary:
-    """A tokenizer file's vocabulary, merges, word pattern and special tokens."""
+    """A tokenizer file's vocabulary, merges, word pattern and special tokens.
+
+    Each worker process holds one, so merges are kept as integers: left id and right id -> rank and merged id.
+    """
 
     ids: dict[str, int]
-    merges: list[tuple[str, str]]
+    merged: dict[int, int]
     pattern: str
     word_end: str
     special: dict[str, int]
@@ -52,13 +55,9 @@ class Vocabulary:
         with open(path, encoding="utf-8") as file:
             saved = json.load(file)
         pattern = next(x["pattern"]["Regex"] for x in saved["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
-        return cls(saved["model"]["vocab"], [tuple(pair) for pair in saved["model"]["merges"]], pattern,
-                   saved["model"]["end_of_word_suffix"], {x["content"]: x["id"] for x in saved["added_tokens"]})
-
-    @cached_property
-    def merged(self) -> dict[tuple[int, int], tuple[int, int]]:
-        """(left id, right id) -> (rank, id of the merged symbol)."""
-        return {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(self.merges)}
+        ids = saved["model"]["vocab"]
+        merged = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b] for rank, (a, b) in enumerate(saved["model"]["merges"])}
+        return cls(ids, merged, pattern, saved["model"]["end_of_word_suffix"], {x["content"]: x["id"] for x in saved["added_tokens"]})
 
     @cached_property
     def first_symbols(self) -> tuple[list[int], list[int]]:
@@ -91,22 +90,24 @@ class Vocabulary:
         merged = self.merged
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [(*found, i, symbols[i], symbols[i + 1]) for i in range(n - 1) if (found := merged.get((symbols[i], symbols[i + 1])))]
-        queue = [(rank, i, new, a, b) for rank, new, i, a, b in queue]
+        # Rank and merged id are one number, so the queue gives the best rank first.
+        queue = [(found, i, symbols[i], symbols[i + 1]) for i in range(n - 1)
+                 if (found := merged.get(symbols[i] << 32 | symbols[i + 1])) is not None]
         heapq.heapify(queue)
         while queue:
-            _, i, new, a, b = heapq.heappop(queue)
+            found, i, a, b = heapq.heappop(queue)
             right = after[i]
             if symbols[i] != a or right >= n or symbols[right] != b:
                 continue  # one of the two has been merged since
+            new = found & 0xFFFFFFFF
             symbols[i], symbols[right] = new, -1
             after[i] = following = after[right]
             if following < n:
                 before[following] = i
-                if found := merged.get((new, symbols[following])):
-                    heapq.heappush(queue, (found[0], i, found[1], new, symbols[following]))
-            if (left := before[i]) >= 0 and (found := merged.get((symbols[left], new))):
-                heapq.heappush(queue, (found[0], left, found[1], symbols[left], new))
+                if (found := merged.get(new << 32 | symbols[following])) is not None:
+                    heapq.heappush(queue, (found, i, new, symbols[following]))
+            if (left := before[i]) >= 0 and (found := merged.get(symbols[left] << 32 | new)) is not None:
+                heapq.heappush(queue, (found, left, symbols[left], new))
         return [s for s in symbols if s >= 0]
 
     def split(self, text: str) -> Iterator[str]:

@@ -152,6 +152,10 @@ def _cleaned(text: pd.Series, windows: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "n_removed"])
 
 
+# Called deterministic, it would run again for a filter on its result, in a second worker process of each task.
+_cleaned = _cleaned.asNondeterministic()
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with struct ``cleaned``: ``text`` and ``n_removed`` (wrapped lines that lost words).
 

@@ -14,12 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regshift.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: What the mix takes from each source.
+PLAN_COLUMNS = pa.schema([("source_key", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("whole", pa.int32()),
+                          ("inclusion", pa.float64()), ("wanted", pa.float64())])
 #: Ranges into which each step of the search for a cut divides the ranks.
 RANGES = 4096
 
@@ -92,10 +96,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int
     for source, target in targets.items():
         size = sizes[source]
         whole = min(most_copies, int(target / size)) if size else 0
-        rows.append(("" if source is None else "s" + source, size, target, whole, target / size - whole if size else 0.0, target - whole * size))
+        values = ("" if source is None else "s" + source, size, target, whole, target / size - whole if size else 0.0, target - whole * size)
+        rows.append(dict(zip(PLAN_COLUMNS.names, values, strict=True)))
     spark = docs.sparkSession
+    # An Arrow table needs no worker processes of its own, which rows of Python objects would leave behind on the executors.
     # Written and read back, the plan has a known size, so a join with it leaves the documents where they are.
-    plan = saved(spark.createDataFrame(rows, "source_key string, source_size long, target double, whole int, inclusion double, wanted double"))
+    plan = saved(spark.createDataFrame(pa.Table.from_pylist(rows, PLAN_COLUMNS)))
     ranked = sized.join(plan, "source_key").withColumn("rank", F.when((F.col("inclusion") > 1e-9) & (F.col("size") > 0), _rank(F.col("inclusion"), seed)))
     slim = saved(ranked.where("rank IS NOT NULL").select("source_key", "rank", "size"))
     cuts = _cuts(slim, plan.where("inclusion > 1e-9"))

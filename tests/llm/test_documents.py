@@ -95,6 +95,13 @@ def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     assert line_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_a_filter_on_cleaned_texts_does_not_clean_them_again(spark):
+    docs = spark.createDataFrame([(i, f"own {i}\nsame\nlines\nhere") for i in range(3)], "doc_id long, text string")
+    kept = line_dedup.remove_repeats(docs).where("cleaned.n_removed = 0 OR cleaned.text != ''").select("doc.doc_id", "cleaned.text")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: "own 0\nsame\nlines\nhere", 1: "own 1", 2: "own 2"}
+
+
 def test_long_passage_on_one_line_is_found(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     docs = spark.createDataFrame([(i, f"start {i}\n{passage}\nend {i}") for i in range(3)], "doc_id long, text string")

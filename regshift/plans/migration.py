@@ -119,7 +119,7 @@ class Migration:
 
     def _save(self, stage: str, name: str, df: DataFrame) -> DataFrame:
         path = self._path(stage, name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def out(self, stage: str, name: str) -> DataFrame:

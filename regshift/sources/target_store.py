@@ -42,7 +42,7 @@ class TargetStore:
         table as it then stands."""
         schema = schemas.TARGET_TABLES.get(table)
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema]) if schema else df
-        rows.write.mode("append").option("maxRecordsPerFile", self.batch_rows).parquet(self.path(table))
+        rows.write.mode("append").option("compression", "zstd").option("maxRecordsPerFile", self.batch_rows).parquet(self.path(table))
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regshift.functions.rut import PLACEHOLDER_TARGET_RUTS
 from regshift.operators.ordering import descending, top_one
+from regshift.session import saved
 
 USER_COLUMNS = ["id", "rut", "idtipousuario", "idestadousuario", "fechainicio", "fechatermino"]
 # Cut-off date of the enrolment period: users ending strictly before it are expired.
@@ -43,7 +44,7 @@ def earliest_duplicates(users: DataFrame) -> DataFrame:
     For a RUT with k duplicate role groups, its k rows with the smallest ids,
     across all its roles, are removed. Placeholders must be removed first.
     """
-    k_per_rut = duplicate_groups(users).groupBy("rut").agg(F.count("*").alias("_k"))
+    k_per_rut = saved(duplicate_groups(users).groupBy("rut").agg(F.count("*").alias("_k")))
     bound_row = k_per_rut.agg(F.max("_k")).first()
     bound = int(bound_row[0]) if bound_row and bound_row[0] is not None else 0
     if bound == 0:
@@ -58,7 +59,7 @@ def earliest_duplicates(users: DataFrame) -> DataFrame:
 def user_cleanup(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, removed with ``reason``): placeholders first, then duplicates."""
     kept, placeholders = split_placeholders(users)
-    duplicates = earliest_duplicates(kept)
+    duplicates = saved(earliest_duplicates(kept))
     removed = placeholders.withColumn("reason", F.lit("placeholder")).unionByName(
         duplicates.withColumn("reason", F.lit("duplicate"))
     )

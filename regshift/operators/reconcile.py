@@ -7,13 +7,13 @@ MACs. Deletes return the removed rows; the kept rows are the complement.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regshift.operators import feed as feed_ops
-from regshift.operators.joins import skew_join
+from regshift.operators.joins import hot_counts, skew_join
 from regshift.operators.ordering import top_one
 
 DEFAULT_MAC_LIMIT = 2
@@ -40,6 +40,13 @@ def conflicting_devices(kept_macs: DataFrame, limit: int = DEFAULT_MAC_LIMIT) ->
     )
 
 
+def flag_conflicting(kept_macs: DataFrame, conflicting: DataFrame) -> DataFrame:
+    """Kept MACs with ``conflicting``: whether their device is one of ``conflicting``, one row per device."""
+    flags = conflicting.select("iddispositivo", F.lit(True).alias("conflicting"))
+    return skew_join(kept_macs, flags, "iddispositivo", "left").select(
+        *kept_macs.columns, F.coalesce("conflicting", F.lit(False)).alias("conflicting"))
+
+
 def without_devices(df: DataFrame, devices: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is none of ``devices.iddispositivo``."""
     ids = devices.select(F.col("iddispositivo").alias(column))
@@ -47,31 +54,37 @@ def without_devices(df: DataFrame, devices: DataFrame, column: str) -> DataFrame
 
 
 def conflict_report(kept_macs: DataFrame, conflicting: DataFrame, links: DataFrame,
-                    users: DataFrame) -> DataFrame:
-    """One row per link (to a present user) and kept MAC of each conflicting device.
+                    users: DataFrame, device_columns: Sequence[str] = (), mac_columns: Sequence[str] = ("mac",)) -> DataFrame:
+    """One row per link (to a present user) and kept MAC of each conflicting device, with
+    the named columns of ``conflicting`` and ``kept_macs``.
 
     One device may hold a large share of the MACs, one user a large share of the links.
     """
-    dev = conflicting.select("iddispositivo")
-    dev_links = links.join(dev.withColumnRenamed("iddispositivo", "idequipo"), "idequipo", "left_semi")
+    dev = conflicting.select(F.col("iddispositivo").alias("idequipo"), *device_columns)
+    dev_links = links.select("idequipo", "idusuario").join(dev, "idequipo")
     owners = users.select(F.col("id").alias("idusuario"), "rut", "fechainicio", "fechatermino")
-    owner_links = skew_join(dev_links, owners, "idusuario").withColumnRenamed("idequipo", "iddispositivo")
+    # Hot users are counted over all links, as counting them here would run the join above once more.
+    owner_links = skew_join(dev_links, owners, "idusuario", hot=hot_counts(links, "idusuario")).withColumnRenamed("idequipo", "iddispositivo")
     # The links are of conflicting devices only, so this keeps no other MACs.
-    return skew_join(kept_macs.select("iddispositivo", "mac"), owner_links, "iddispositivo").select(
-        "iddispositivo", "idusuario", "rut", "fechainicio", "fechatermino", "mac"
+    return skew_join(kept_macs.select("iddispositivo", *mac_columns), owner_links, "iddispositivo").select(
+        "iddispositivo", "idusuario", "rut", "fechainicio", "fechatermino", *device_columns, *mac_columns
     )
 
 
-def serial_by_mac(target_macs: DataFrame, source_macs: DataFrame) -> DataFrame:
-    """Per distinct target MAC, the smallest legacy serial registering its
-    lower-cased text; '' when none does."""
+def with_legacy_serial(rows: DataFrame, source_macs: DataFrame) -> DataFrame:
+    """``rows`` with ``serial``: the smallest legacy serial registering the lower-cased text of
+    their ``mac``; '' when none does."""
     serials = source_macs.groupBy(F.col("mac").alias("_key")).agg(F.min("serial").alias("serial"))
-    wanted = target_macs.select("mac").distinct().withColumn("_key", F.lower("mac"))
-    return wanted.join(serials, "_key", "left").select(
-        "mac", F.coalesce("serial", F.lit("")).alias("serial")
+    return rows.withColumn("_key", F.lower("mac")).join(serials, "_key", "left").select(
+        *rows.columns, F.coalesce("serial", F.lit("")).alias("serial")
     )
 
 
+def serial_by_mac(target_macs: DataFrame, source_macs: DataFrame) -> DataFrame:
+    """``with_legacy_serial`` of each distinct target MAC."""
+    return with_legacy_serial(target_macs.select("mac").distinct(), source_macs)
+
+
 def devices_without_macs(links: DataFrame, target_macs: DataFrame) -> DataFrame:
     """Linked devices holding no MAC, with their number of links."""
     counts = links.groupBy("idequipo").agg(F.count("*").alias("n_links"))

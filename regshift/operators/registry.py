@@ -59,36 +59,40 @@ def equipped_ruts(devices: DataFrame, macs: DataFrame) -> DataFrame:
     return devices.join(serials, "serial", "left_semi").select("rut").distinct()
 
 
-def users_without_equipment(usuario: DataFrame, equipped: DataFrame, state_id: int) -> DataFrame:
-    """Migrating users whose RUT text is none of ``equipped`` (NULL RUTs included)."""
-    users = filter_by_role(usuario)
-    return users.join(equipped.select("rut"), "rut", "left_anti").select(
+def users_with_equipment(usuario: DataFrame, equipped: DataFrame) -> DataFrame:
+    """Every migrating user row with the device (``serial``, ``id_estado``) that ``equipped_owners``
+    gives for its RUT text; ``serial`` is NULL where there is none."""
+    return filter_by_role(usuario).select("rut", "fecha_ini", "fecha_fin", "id_tipo_us").join(equipped, "rut", "left")
+
+
+def users_without_equipment(people: DataFrame, state_id: int) -> DataFrame:
+    """The ``people`` (see ``users_with_equipment``) who own no device with a MAC, NULL RUTs included."""
+    return people.where(F.col("serial").isNull()).select(
         "rut", "fecha_ini", "fecha_fin", "id_tipo_us", F.lit(state_id).cast("long").alias("state_id")
     )
 
 
-def users_with_invalid_rut(usuario: DataFrame, equipped: DataFrame) -> DataFrame:
-    """Migrating users whose RUT text is one of ``equipped`` but has no canonical form."""
-    invalid = filter_by_role(usuario).where(F.col("rut").isNotNull() & canonical_rut(F.col("rut")).isNull())
-    return invalid.join(equipped.select("rut"), "rut", "left_semi").select("rut", "fecha_ini", "fecha_fin", "id_tipo_us")
+def users_with_invalid_rut(people: DataFrame) -> DataFrame:
+    """The equipped ``people`` (see ``users_with_equipment``) whose RUT text has no canonical form."""
+    return people.where(F.col("serial").isNotNull() & canonical_rut(F.col("rut")).isNull()).select(
+        "rut", "fecha_ini", "fecha_fin", "id_tipo_us")
 
 
-def candidate_users(usuario: DataFrame, equipped: DataFrame) -> DataFrame:
-    """One candidate user per (canonical rut, role, start date) of the owners that ``equipped_owners`` gives.
+def candidate_users(people: DataFrame) -> DataFrame:
+    """One candidate user per (canonical rut, role, start date) of the equipped ``people`` (see ``users_with_equipment``).
 
     The winning user-device row is the smallest by serial, end date and device state (NULLs
     last); it gives the end date and the state. No device but an owner text's first can win,
     so users meet one row per text.
     """
-    users = filter_by_role(usuario).select("rut", "fecha_ini", "fecha_fin", "id_tipo_us")
-    rows = users.join(equipped, "rut").withColumn("rut", canonical_rut(F.col("rut"))).where(F.col("rut").isNotNull())
+    rows = people.where(F.col("serial").isNotNull()).withColumn("rut", canonical_rut(F.col("rut"))).where(F.col("rut").isNotNull())
     return top_one(rows, ["rut", "id_tipo_us", "fecha_ini"], ["serial", "fecha_fin", "id_estado"],
                    ["fecha_fin", "id_estado"]).select("rut", "id_tipo_us", "fecha_ini", "fecha_fin", "id_estado")
 
 
 def users_first_wins(usuario: DataFrame, devices: DataFrame, macs: DataFrame) -> DataFrame:
     """The candidate users of everyone who owns a device with a MAC."""
-    return candidate_users(usuario, equipped_owners(devices, macs))
+    return candidate_users(users_with_equipment(usuario, equipped_owners(devices, macs)))
 
 
 def devices_of_migrated_users(usuario: DataFrame, devices: DataFrame, target_users: DataFrame,
@@ -109,7 +113,7 @@ def link_users_devices(devices: DataFrame, target_users: DataFrame) -> DataFrame
     pairs = real.select("serial", canonical_rut(F.col("rut")).alias("rut")).where(F.col("rut").isNotNull())
     first_user = target_users.groupBy("rut").agg(F.min("id").alias("idusuario"))
     # The catch-all owner may hold a large share of all devices.
-    return skew_join(pairs.distinct(), first_user, "rut").select("serial", "rut", "idusuario")
+    return skew_join(pairs, first_user, "rut").select("serial", "rut", "idusuario").distinct()
 
 
 def catch_all_user_id(target_users: DataFrame, catch_all: int = CATCH_ALL_RUT) -> int | None:

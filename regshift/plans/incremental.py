@@ -22,7 +22,7 @@ from regshift.operators.keys import assign_dense_ids
 from regshift.operators.ordering import top_one
 from regshift.operators.quality import DEVICE_REFERENCES
 from regshift.plans.common import RunFolder
-from regshift.plans.migration import rejected_users
+from regshift.plans.migration import LIST_COMPRESSION, rejected_users
 from regshift.sources.delimited import write_delimited, write_report
 from regshift.sources.target_store import TargetStore
 
@@ -50,9 +50,9 @@ def append_users(people: DataFrame, held: DataFrame, labels: DataFrame, store: T
     return store.append("usuario", assign_dense_ids(rows, ["rut", "idtipousuario", "fechainicio"], start=_next_id(held)))
 
 
-def _candidate_users(source: Mapping[str, DataFrame], equipped: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidate_users(source: Mapping[str, DataFrame], people: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(users that the legacy registry gives, those of them whose role the target lacks)."""
-    people = registry.candidate_users(source["usuario"], equipped)
+    people = registry.candidate_users(people)
     states = source["estado"].select(F.col("id").alias("id_estado"), state_class(F.col("nombre")).alias("state_class"))
     rows = _as_target_users(people.withColumn("role", role_label(F.col("id_tipo_us"))).join(states, "id_estado", "left"), labels)
     return rows.where("idtipousuario IS NOT NULL").drop("id_tipo_us"), rows.where("idtipousuario IS NULL")
@@ -82,7 +82,7 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
     # Allow-list, and which of its MACs the target held before.
     allow = run.write_parquet(feed_ops.split_known(feed_ops.last_wins(lines), target["macs"]), "allow_list")
     for name, known in (("known_macs", True), ("new_macs", False)):
-        write_delimited(allow.where(F.col("known") == known).select("mac", "hostname"), run.path(name))
+        write_delimited(allow.where(F.col("known") == known).select("mac", "hostname"), run.path(name), compression=LIST_COMPRESSION)
     listed = allow.select("mac")
 
     held_labels = {t: target["dimension"].where(F.col("table_name") == t).select("id", "label") for t in dims.TARGET_DIMENSIONS}
@@ -93,10 +93,11 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
     # Cleaned before they are compared with the target, so a later run does not bring back users that clean-up removed.
     order = ["rut", "idtipousuario", "fechainicio"]
     equipped = run.write_parquet(registry.equipped_owners(source["dispositivo_usuario"], source["macs"]), "equipped_owners")
-    candidates, unknown_role = _candidate_users(source, equipped, labels)
+    people = run.write_parquet(registry.users_with_equipment(source["usuario"], equipped), "people")
+    candidates, unknown_role = _candidate_users(source, people, labels)
     cleaned, removed = cleanup.user_cleanup(run.write_parquet(assign_dense_ids(candidates, order), "candidate_users"))
-    audit = run.write_parquet(rejected_users(source, equipped, removed, unknown_role), "rejected_users")
-    write_report(audit, run.path("rejected_users_list"), audit.columns)
+    audit = run.write_parquet(rejected_users(people, source["estado"], removed, unknown_role), "rejected_users")
+    write_report(audit, run.path("rejected_users_list"), audit.columns, compression=LIST_COMPRESSION)
     same = F.expr("c.rut = h.rut AND c.idtipousuario = h.idtipousuario AND c.fechainicio <=> h.fechainicio")
     lacking = cleaned.alias("c").join(target["usuario"].alias("h"), same, "left_anti").drop("id")
     users = store.append("usuario", target["usuario"].unionByName(assign_dense_ids(lacking, order, start=_next_id(target["usuario"]))))
@@ -135,10 +136,11 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
 
     kept, unlisted = reconcile.split_listed(macs, listed)
     kept = run.write_parquet(kept, "listed_macs")
-    write_report(unlisted, run.path("removed_macs"), ["tipointerfaz", "mac", "iddispositivo"])
+    write_report(unlisted, run.path("removed_macs"), ["tipointerfaz", "mac", "iddispositivo"], compression=LIST_COMPRESSION)
     conflicting = run.write_parquet(
         kept.groupBy("device").agg(F.count("*").alias("n")).where(F.col("n") > reconcile.DEFAULT_MAC_LIMIT), "conflicting_devices")
-    write_report(skew_join(kept, conflicting, "device"), run.path("conflicting_devices_list"), ["serial", "iddispositivo", "n", "mac"])
+    write_report(skew_join(kept, conflicting, "device"), run.path("conflicting_devices_list"), ["serial", "iddispositivo", "n", "mac"],
+                 compression=LIST_COMPRESSION)
     final = run.write_parquet(skew_join(kept, conflicting.select("device"), "device", "left_anti"), "macs")
     keys = devices.withColumn("device", F.coalesce(F.concat(F.lit("name "), "nombreequipo"), F.concat(F.lit("id "), F.col("id").cast("string"))))
     gone = run.write_parquet(keys.join(conflicting, "device", "left_semi").select(F.col("id").alias("iddispositivo")), "removed_devices")

@@ -59,16 +59,18 @@ TABLE_STAGE = {
 }
 # Target names of the enrolment dates, and the legacy ones that audits use.
 LEGACY_DATES = {"fechainicio": "fecha_ini", "fechatermino": "fecha_fin"}
+# Lists grow with the registry, so their text is compressed; the short statistics stay plain.
+LIST_COMPRESSION = "gzip"
 USER_LIST_FIELDS = ["rut", "idtipousuario", "idestadousuario", "fechainicio", "fechatermino"]
 
 
-def rejected_users(source: Mapping[str, DataFrame], equipped: DataFrame, removed: DataFrame, unknown_role: DataFrame) -> DataFrame:
-    """One audit row per person left out, with the reason: no equipment (not in ``equipped``), an
-    invalid RUT, a clean-up rule (``removed``) or a role that the target lacks."""
-    no_equipment = registry.users_without_equipment(source["usuario"], equipped, dims.no_equipment_state_id(source["estado"]))
+def rejected_users(people: DataFrame, estado: DataFrame, removed: DataFrame, unknown_role: DataFrame) -> DataFrame:
+    """One audit row per person left out, with the reason: no equipment or an invalid RUT (of ``people``,
+    see ``users_with_equipment``), a clean-up rule (``removed``) or a role that the target lacks."""
+    no_equipment = registry.users_without_equipment(people, dims.no_equipment_state_id(estado))
     out = None
     for rows, role, reason in (
-        (no_equipment, "id_tipo_us", F.lit("no_equipment")), (registry.users_with_invalid_rut(source["usuario"], equipped), "id_tipo_us", F.lit("invalid_rut")),
+        (no_equipment, "id_tipo_us", F.lit("no_equipment")), (registry.users_with_invalid_rut(people), "id_tipo_us", F.lit("invalid_rut")),
         (removed.withColumnsRenamed(LEGACY_DATES), "idtipousuario", F.col("reason")),
         (unknown_role.withColumnsRenamed(LEGACY_DATES), "id_tipo_us", F.lit("unknown_role")),
     ):
@@ -157,7 +159,7 @@ class Migration:
                            if self.done(TABLE_STAGE["macs"]) else allow.withColumn("known", F.lit(False)))
         for name, flag in (("macs_exists", True), ("macs_not_exists", False)):
             write_delimited(split.where(F.col("known") == flag).select("mac", "hostname"),
-                            self._path("feed", name + ".txt"))
+                            self._path("feed", name + ".txt"), compression=LIST_COMPRESSION)
         return ["quarantine", "feed_macs", "allow_list", "allow_split"]
 
     def stage_dimensions(self) -> list[str]:
@@ -175,7 +177,8 @@ class Migration:
     def stage_users(self) -> list[str]:
         s = self.snap
         equipped = self._save("users", "equipped_owners", registry.equipped_owners(s.dispositivo_usuario, s.macs))
-        candidates = dims.with_new_role(registry.candidate_users(s.usuario, equipped), s.tipo_usuario)
+        people = self._save("users", "people", registry.users_with_equipment(s.usuario, equipped))
+        candidates = dims.with_new_role(registry.candidate_users(people), s.tipo_usuario)
         states = dims.user_state_lookup(s.estado)
         enabled = states.where(F.col("class") == ENABLED_CLASS).agg(F.min("user_state_id")).first()[0]
         states = states.select(F.col("legacy_id").alias("id_estado"), "user_state_id")
@@ -187,6 +190,7 @@ class Migration:
             F.coalesce("user_state_id", F.lit(enabled)).alias("idestadousuario"),
             "id_tipo_us",
         )
+        rows = self._save("users", "candidates", rows)
         rejected_role = rows.where(F.col("idtipousuario").isNull())
         keyed = assign_dense_ids(
             rows.where(F.col("idtipousuario").isNotNull()),
@@ -195,9 +199,9 @@ class Migration:
         ).drop("id_tipo_us")
         keyed = self._save("users", "loaded", keyed)
         kept, removed = cleanup.user_cleanup(keyed.select(*cleanup.USER_COLUMNS))
-        audit = rejected_users(s, equipped, removed, rejected_role)
+        audit = rejected_users(people, s.estado, removed, rejected_role)
         audit = self._save("users", "rejected_users", audit)
-        write_report(audit, self._path("users", "list_users_delete.txt"), audit.columns)
+        write_report(audit, self._path("users", "list_users_delete.txt"), audit.columns, compression=LIST_COMPRESSION)
         self._load("usuario", kept)
         return ["loaded", "rejected_users", "target/usuario"]
 
@@ -212,20 +216,26 @@ class Migration:
         # Without the catch-all user, placeholder-owned devices are rejected, not loaded.
         rows = owned if catch_all is None else owned.unionByName(placeholder_rows)
         # Foreign keys are re-keyed through the dimension rows the target holds.
+        new_ids = {}
         for column, dim, table in (("id_estado", "estado", "estadodispositivo"), ("id_marca", "marca", "marca"),
                                    ("id_tipo_disp", "tipo_dispositivo", "tipodispositivo")):
             held = self.target(table).select("id", F.col(dims.LABEL_COLUMN[table]).alias("label"))
-            xwalk = dims.crosswalk_to(getattr(s, dim), held).select(
-                F.col("legacy_id").alias(column), F.col("new_id").alias(f"new_{column}"))
-            rows = rows.join(xwalk, column, "left")
+            new_ids[column] = self._save("devices", f"new_{column}", dims.crosswalk_to(getattr(s, dim), held).select(
+                F.col("legacy_id").alias(column), F.col("new_id").alias(f"new_{column}")))
+
+        def with_new_ids(devices: DataFrame) -> DataFrame:
+            for column, xwalk in new_ids.items():
+                devices = devices.join(xwalk, column, "left")
+            return devices
+
         unknown = F.lit(False)
-        for column in ("id_estado", "id_marca", "id_tipo_disp"):
+        for column in new_ids:
             unknown = unknown | (F.col(column).isNotNull() & F.col(f"new_{column}").isNull())
-        # A serial with several rows takes one whose ids are all known, if it has one.
-        ids = ["id_estado", "id_marca", "id_tipo_disp"]
-        per_serial = top_one(rows.withColumn("_unknown", unknown), ["serial"], ["_unknown", "rut", *ids],
-                             ["_unknown", *ids, *(f"new_{column}" for column in ids)])
-        per_serial = self._save("devices", "per_serial", per_serial)
+        # A serial with several rows takes one whose ids are all known, if it has one. The new ids
+        # are looked up again for that row, so that they are not shuffled with every row.
+        per_serial = top_one(with_new_ids(rows).withColumn("_unknown", unknown), ["serial"], ["_unknown", "rut", *new_ids],
+                             ["_unknown", *new_ids])
+        per_serial = self._save("devices", "per_serial", with_new_ids(per_serial))
         self._save("devices", "rejects_unknown_reference", per_serial.where("_unknown"))
         good = per_serial.where(~F.col("_unknown"))
         equipo = assign_dense_ids(good.select(
@@ -275,21 +285,22 @@ class Migration:
         kept = self._save("reconcile", "kept_listed", flagged.where("listed").drop("listed"))
         removed = self._save("reconcile", "removed_unlisted", flagged.where("NOT listed").drop("listed"))
         write_report(removed, self._path("reconcile", "macs_eliminadas.txt"),
-                     ["tipointerfaz", "mac", "iddispositivo"])
+                     ["tipointerfaz", "mac", "iddispositivo"], compression=LIST_COMPRESSION)
         conflicting = self._save("reconcile", "conflicting", reconcile.conflicting_devices(kept))
-        report = reconcile.conflict_report(kept, conflicting, links, users)
-        legacy_serial = reconcile.serial_by_mac(kept.join(conflicting, "iddispositivo", "left_semi"),
-                                                self.snap.macs)
-        report = report.join(equipo.select(F.col("id").alias("iddispositivo"), "nombreequipo",
-                                           "idtipodispositivo"), "iddispositivo", "left") \
-            .join(legacy_serial, "mac", "left")
+        # Kept MACs meet the conflicting devices once; the report and the final table each take their part.
+        checked = self._save("reconcile", "checked_macs", reconcile.flag_conflicting(kept, conflicting))
+        in_conflict = reconcile.with_legacy_serial(checked.where("conflicting").drop("conflicting"), self.snap.macs)
+        names = equipo.select(F.col("id").alias("iddispositivo"), "nombreequipo", "idtipodispositivo")
+        report = reconcile.conflict_report(in_conflict, conflicting.join(names, "iddispositivo", "left"), links, users,
+                                           ["nombreequipo", "idtipodispositivo"], ["mac", "serial"])
         report = self._save("reconcile", "conflict_report", report)
         write_report(report, self._path("reconcile", "list_equipos_conflictivos.txt"),
-                     ["rut", "nombreequipo", "idtipodispositivo", "fechainicio", "fechatermino", "mac", "serial"])
+                     ["rut", "nombreequipo", "idtipodispositivo", "fechainicio", "fechatermino", "mac", "serial"],
+                     compression=LIST_COMPRESSION)
         self._load("equipo", equipo.join(conflicting.select(F.col("iddispositivo").alias("id")), "id",
                                          "left_anti"))
         self._load("usuariosequipos", reconcile.without_devices(links, conflicting, "idequipo"))
-        self._load("macs", reconcile.without_devices(kept, conflicting, "iddispositivo"))
+        self._load("macs", checked.where("NOT conflicting"))
         return ["kept_listed", "removed_unlisted", "conflicting", "conflict_report",
                 "target/equipo", "target/usuariosequipos", "target/macs"]
 
@@ -299,16 +310,16 @@ class Migration:
         write_report(stats.coalesce(1), self._path("reports", "estadisticas_finales.txt"),
                      ["section", "label", "n"])
         expired = self._save("reports", "expired_users", cleanup.expired(users))
-        write_report(expired, self._path("reports", "usuarios_vencidos.txt"), USER_LIST_FIELDS)
+        write_report(expired, self._path("reports", "usuarios_vencidos.txt"), USER_LIST_FIELDS, compression=LIST_COMPRESSION)
         over = self._save("reports", "users_over_limit", reports.users_over_limit(users, links))
-        write_report(over, self._path("reports", "usuarios_dos_equipos.txt"), USER_LIST_FIELDS)
+        write_report(over, self._path("reports", "usuarios_dos_equipos.txt"), USER_LIST_FIELDS, compression=LIST_COMPRESSION)
         return ["statistics", "expired_users", "users_over_limit"]
 
     def stage_unlisted(self) -> list[str]:
         s = self.snap
         owners = unlisted_mac_owners(s.macs, s.dispositivo_usuario, s.usuario, self.out("feed", "feed_macs"))
         owners = self._save("unlisted", "unlisted_owners", owners)
-        write_report(owners, self._path("unlisted", "list_equipos_usuarios_not_file.txt"), OWNER_COLUMNS)
+        write_report(owners, self._path("unlisted", "list_equipos_usuarios_not_file.txt"), OWNER_COLUMNS, compression=LIST_COMPRESSION)
         return ["unlisted_owners"]
 
     def run(self, stop_after: str | None = None) -> DataFrame:

@@ -121,8 +121,8 @@ def user_device_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _no_equipment(snap) -> DataFrame:
-    equipped = registry.equipped_ruts(snap.dispositivo_usuario, snap.macs)
-    return registry.users_without_equipment(snap.usuario, equipped, no_equipment_state_id(snap.estado))
+    people = registry.users_with_equipment(snap.usuario, registry.equipped_owners(snap.dispositivo_usuario, snap.macs))
+    return registry.users_without_equipment(people, no_equipment_state_id(snap.estado))
 
 
 def users_without_equipment(spark: SparkSession, data_dir: str) -> DataFrame:

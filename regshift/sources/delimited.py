@@ -35,9 +35,9 @@ def _options(sep: str) -> dict[str, str]:
     }
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists") -> str:
+def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists", compression: str = "none") -> str:
     """Write ``df`` as headerless delimited text (one part file per partition)."""
-    df.write.mode(mode).options(**_options(sep), emptyValue='""').csv(path)
+    df.write.mode(mode).options(**_options(sep), emptyValue='""', compression=compression).csv(path)
     return path
 
 
@@ -55,10 +55,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def write_report(df: DataFrame, path: str, fields: list[str | Column], sep: str = ";",
-                 mode: str = "errorifexists") -> str:
+                 mode: str = "errorifexists", compression: str = "none") -> str:
     """Write one rendered line per row of ``df``."""
     cols = [F.col(f) if isinstance(f, str) else f for f in fields]
-    df.select(format_record(*cols, sep=sep).alias("value")).write.mode(mode).text(path)
+    df.select(format_record(*cols, sep=sep).alias("value")).write.mode(mode).text(path, compression=compression)
     return path
 
 

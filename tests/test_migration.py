@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from regshift.functions.rut import canonical_rut
 from regshift.operators import feed as feed_ops
-from regshift.operators import registry
+from regshift.operators import reconcile, registry
 from regshift.plans import migration
+from regshift.sources.delimited import read_report
 from regshift.sources.tables import Snapshot
 
 
@@ -64,6 +65,31 @@ def test_kept_plus_removed_is_input(migrated):
     assert m.out("reconcile", "kept_listed").count() + m.out("reconcile", "removed_unlisted").count() == staged
 
 
+def test_long_lists_are_compressed_and_whole(spark, migrated):
+    m, _ = migrated
+    for stage, name, rows in (("reconcile", "macs_eliminadas.txt", m.out("reconcile", "removed_unlisted")),
+                              ("reconcile", "list_equipos_conflictivos.txt", m.out("reconcile", "conflict_report")),
+                              ("unlisted", "list_equipos_usuarios_not_file.txt", m.out("unlisted", "unlisted_owners"))):
+        folder = m._path(stage, name)
+        parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert parts and all(f.endswith(".gz") for f in parts), name
+        assert read_report(spark, folder).count() == rows.count() > 0, name
+
+
+def test_conflict_report_gives_device_and_legacy_serial(spark):
+    macs = spark.createDataFrame([(1, "AA"), (1, "bb"), (1, "cc"), (2, "dd")], "iddispositivo bigint, mac string")
+    legacy = spark.createDataFrame([("aa", "s2"), ("aa", "s1"), ("bb", "s3")], "mac string, serial string")
+    checked = reconcile.flag_conflicting(macs, spark.createDataFrame([(1,)], "iddispositivo bigint"))
+    assert {r["mac"] for r in checked.where("conflicting").collect()} == {"AA", "bb", "cc"} and checked.count() == 4
+    rows = reconcile.with_legacy_serial(checked.where("conflicting"), legacy)
+    users = spark.createDataFrame([(7, 100, None, None)], "id bigint, rut bigint, fechainicio date, fechatermino date")
+    links = spark.createDataFrame([(1, 7), (1, 8), (2, 7)], "idequipo bigint, idusuario bigint")
+    devices = spark.createDataFrame([(1, "pc")], "iddispositivo bigint, nombreequipo string")
+    report = reconcile.conflict_report(rows, devices, links, users, ["nombreequipo"], ["mac", "serial"])
+    assert sorted((r["rut"], r["nombreequipo"], r["mac"], r["serial"]) for r in report.collect()) == [
+        (100, "pc", "AA", "s1"), (100, "pc", "bb", "s3"), (100, "pc", "cc", "")]
+
+
 def test_cleanup_removes_placeholders_and_k_earliest_rows(migrated):
     m, _ = migrated
     users, loaded = m.target("usuario"), m.out("users", "loaded")

@@ -20,11 +20,12 @@ from regshift.session import checkpoint_root
 
 
 def assign_dense_ids(df: DataFrame, order: list[Column | str], id_col: str = "id",
-                     start: int = 1, num_partitions: int | None = None) -> DataFrame:
+                     start: int = 1, num_partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """``df`` with ``id_col`` numbering its rows ``start, start+1, ...`` in ``order``.
 
     Ties in ``order`` are broken by the row's other columns so that ids do
-    not depend on how the input is split.
+    not depend on how the input is split. With ``distinct``, equal rows count once;
+    they share a range, so dropping repeats costs no shuffle of its own.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -34,6 +35,8 @@ def assign_dense_ids(df: DataFrame, order: list[Column | str], id_col: str = "id
     # (order is kept); offsets below come from the partitions as written.
     ranged = df.repartitionByRange(num_partitions, *full_order) if num_partitions else \
         df.repartitionByRange(*full_order)
+    if distinct:
+        ranged = ranged.distinct()
     ranged = ranged.sortWithinPartitions(*full_order).checkpoint(eager=True)
     tagged = ranged.withColumn("_kpid", F.spark_partition_id()).withColumn(
         "_kpos", F.monotonically_increasing_id()

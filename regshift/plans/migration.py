@@ -254,8 +254,8 @@ class Migration:
             "serial", F.lit(catch_all).cast("long").alias("idusuario"))
         ids = equipo.select(F.col("nombreequipo").alias("serial"), F.col("id").alias("idequipo"))
         links = owner_links.unionByName(placeholder_links).join(ids, "serial").select(
-            "idequipo", "idusuario").distinct()
-        links = assign_dense_ids(links, ["idequipo", "idusuario"]).select("id", "idequipo", "idusuario")
+            "idequipo", "idusuario")
+        links = assign_dense_ids(links, ["idequipo", "idusuario"], distinct=True).select("id", "idequipo", "idusuario")
         self._save("devices", "usuariosequipos", links)
         return ["owned_rows", "per_serial", "rejects_unknown_reference", "rejects_no_catch_all",
                 "equipo", "usuariosequipos"]
@@ -271,8 +271,7 @@ class Migration:
             "mac", "iddispositivo",
         )
         self._save("macs", "rejects_null_mac", rows.where(F.col("mac").isNull()))
-        distinct_rows = rows.where(F.col("mac").isNotNull()).distinct()
-        keyed = assign_dense_ids(distinct_rows, ["iddispositivo", "mac", "tipointerfaz"])
+        keyed = assign_dense_ids(rows.where(F.col("mac").isNotNull()), ["iddispositivo", "mac", "tipointerfaz"], distinct=True)
         self._save("macs", "macs", keyed.select("id", "tipointerfaz", "mac", "iddispositivo"))
         return ["rejects_null_mac", "macs"]
 

@@ -29,3 +29,10 @@ def test_positions_in_groups_of_any_size(spark):
     rows = spark.createDataFrame([("hot", i) for i in range(300)] + [("a", 5), ("a", None), ("b", 1), (None, 2)], "g string, v int")
     got = number_within(rows.repartition(6), "g", [F.asc_nulls_first("v")])
     assert {tuple(row) for row in got.collect()} == {("hot", i, i + 1) for i in range(300)} | {("a", None, 1), ("a", 5, 2), ("b", 1, 1)}
+
+
+def test_equal_rows_get_one_id_when_distinct(spark):
+    rows = spark.createDataFrame([(3, None), (1, "b"), (1, "a"), (3, None), (1, "a"), (2, "c")], "n int, t string").repartition(4)
+    for partitions in (None, 3):
+        got = assign_dense_ids(rows, ["n", "t"], num_partitions=partitions, distinct=True).collect()
+        assert sorted((r["id"], r["n"], r["t"]) for r in got) == [(1, 1, "a"), (2, 1, "b"), (3, 2, "c"), (4, 3, None)]

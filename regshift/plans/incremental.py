incremental_migration: read MACs, people and devices fewer times

Symptom: The migration into a filled target read its legacy tables and its own intermediate tables several times for one result.
Evidence: With tables of the size of sf0.1 it read 9,863,462 rows and shuffled 115 MB. The join of MACs with devices ran once only to look for hot keys, all MACs were compared with the allow-list two more times though new ones are listed already, and equipped owners were worked out twice.
Fix: Hot keys are counted in saved tables. Unlisted legacy MACs are left out before the joins, and only MACs that the target held are compared with the allow-list again. Who migrates follows from the saved owners and people.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3428 -> 2993 s, shuffle 16.58 -> 12.19 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 6.52 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 503 -> 440 MB; at 6 GB of input CPU 17974 -> 13274 s, shuffle 105.32 -> 77.80 GB, spill 0.00 -> 0.00 GB, read 54.81 -> 39.25 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 3701 -> 2752 s, shuffle 15.97 -> 11.09 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 6.41 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 487 -> 411 MB.

@@ -17,7 +17,7 @@ from regshift.functions.rut import CATCH_ALL_RUT
 from regshift.operators import cleanup, outcomes, reconcile, registry
 from regshift.operators import dimensions as dims
 from regshift.operators import feed as feed_ops
-from regshift.operators.joins import skew_join
+from regshift.operators.joins import hot_counts, skew_join
 from regshift.operators.keys import assign_dense_ids
 from regshift.operators.ordering import top_one
 from regshift.operators.quality import DEVICE_REFERENCES
@@ -102,7 +102,8 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
     lacking = cleaned.alias("c").join(target["usuario"].alias("h"), same, "left_anti").drop("id")
     users = store.append("usuario", target["usuario"].unionByName(assign_dense_ids(lacking, order, start=_next_id(target["usuario"]))))
 
-    owners = outcomes.migrating_owners(source["usuario"], source["dispositivo_usuario"], source["macs"])
+    # Each owner's first device with a MAC tells who is equipped, so the legacy tables are not joined again.
+    owners = outcomes.migrating_owners(people, equipped, equipped)
     if not target["usuario"].where(F.col("rut") == CATCH_ALL_RUT).isEmpty():
         owners = outcomes.with_catch_all(owners)
     checked = run.write_parquet(outcomes.checked_devices(
@@ -115,7 +116,9 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
 
     # Links between a device and the first row of each owner, unless one of that name has it.
     first_user = users.groupBy(F.col("rut").alias("owner_rut")).agg(F.min("id").alias("idusuario"))
-    wanted = skew_join(migrating.select("serial", "owner_rut").distinct(), first_user, "owner_rut").select("serial", "idusuario")
+    # Here and for the MACs below, hot keys are counted in the saved table, as counting them in a derived one would compute that twice.
+    wanted = skew_join(migrating.select("serial", "owner_rut").distinct(), first_user, "owner_rut",
+                       hot=hot_counts(migrating, "owner_rut")).select("serial", "idusuario")
     present = skew_join(target["usuariosequipos"].withColumnRenamed("idequipo", "iddispositivo"), names, "iddispositivo")
     missing = wanted.join(present.select("serial", "idusuario"), ["serial", "idusuario"], "left_anti") \
         .join(by_name, "serial").select(F.col("iddispositivo").alias("idequipo"), "idusuario")
@@ -124,18 +127,20 @@ def migrate_into(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame
 
     # MACs that migrate and that their device lacks.
     held_macs = run.write_parquet(skew_join(target["macs"], names, "iddispositivo", "left").withColumn("added", F.lit(False)), "held_macs")
-    flagged = run.write_parquet(outcomes.flag_listed(source["macs"], listed), "flagged_macs")
-    reaching = outcomes.mac_outcomes(flagged, checked, migrating).where(F.col("outcome").isin(outcomes.MIGRATED, outcomes.CONFLICTING_DEVICE))
-    lacking = reaching.join(held_macs.select("serial", "mac"), ["serial", "mac"], "left_anti")
-    new_macs = skew_join(lacking, by_name, "serial").join(source["tipo_interfaz"], "id_tipo_int", "left").select(
+    # Only listed MACs can reach the target, so the others are left out before the joins.
+    may_migrate = run.write_parquet(outcomes.flag_listed(source["macs"], listed).where("listed"), "listed_source_macs")
+    reaching = outcomes.mac_outcomes(may_migrate, checked, migrating).where(F.col("outcome").isin(outcomes.MIGRATED, outcomes.CONFLICTING_DEVICE))
+    on_devices = skew_join(reaching, by_name, "serial", hot=hot_counts(may_migrate, "serial"))
+    lacking = on_devices.join(held_macs.select("serial", "mac"), ["serial", "mac"], "left_anti")
+    new_macs = lacking.join(source["tipo_interfaz"], "id_tipo_int", "left").select(
         F.upper(interface_kind(F.col("nom_tipo_int"))).alias("tipointerfaz"), "mac", "iddispositivo", "serial", F.lit(True).alias("added"))
     new_macs = assign_dense_ids(new_macs, ["iddispositivo", "mac", "tipointerfaz"], start=_next_id(target["macs"]))
+
+    # New MACs are listed, or they would not have come this far; only those held before can have left the allow-list.
+    still_listed, unlisted = reconcile.split_listed(held_macs, allow.where("known").select("mac"))
     # A device is its name, or its id where it has none.
     device = F.coalesce(F.concat(F.lit("name "), "serial"), F.concat(F.lit("id "), F.col("iddispositivo").cast("string")))
-    macs = run.write_parquet(held_macs.unionByName(new_macs).withColumn("device", device), "macs_before_cleaning")
-
-    kept, unlisted = reconcile.split_listed(macs, listed)
-    kept = run.write_parquet(kept, "listed_macs")
+    kept = run.write_parquet(still_listed.unionByName(new_macs).withColumn("device", device), "listed_macs")
     write_report(unlisted, run.path("removed_macs"), ["tipointerfaz", "mac", "iddispositivo"], compression=LIST_COMPRESSION)
     conflicting = run.write_parquet(
         kept.groupBy("device").agg(F.count("*").alias("n")).where(F.col("n") > reconcile.DEFAULT_MAC_LIMIT), "conflicting_devices")

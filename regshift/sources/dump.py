legacy_dump_restore: read each table's own part of the dump

Symptom: Restoring a dump read all of its lines once for every table.
Evidence: With tables of the size of sf0.1 the job read 6,165,243 rows for 483,912 rows of output; 3.9 million of them came from eight passes over the same lines, each of which worked out the table's name for every line again.
Fix: Names are worked out once, when the lines are saved, and saved lines are numbered in blocks. One pass over these small columns finds where each table begins and ends, and Parquet then skips the rest.
Effect: at 1 GB of input CPU 1889 -> 1408 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 4.29 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10024 -> 6748 s, shuffle 13.58 -> 13.58 GB, spill 0.00 -> 0.00 GB, read 61.06 -> 25.69 GB, longest task 101 -> 104 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2014 -> 1410 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 4.21 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -80,23 +80,27 @@ def _rows(file: str, start: int, section: str | None, carried: bool | None, ende
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """(table_name, columns, line) of every data line of a dump: one file, or a folder whose files follow each other by name.
+    """(table_name, columns, line, block) of every data line of a dump: one file, or a folder whose files follow each other by name.
 
     Lines outside sections are left out. The lines are written to the checkpoint folder once, so
-    that a later pass can't cut the file into other splits.
+    that a later pass can't cut the file into other splits. ``block`` numbers them there by the
+    thousand: a filter on it reads only that part.
     """
     text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    marked = saved(text.mapInArrow(_mark_sections, _MARKED))
+    marked = saved(text.mapInArrow(_mark_sections, _MARKED).withColumns({
+        "table_name": F.regexp_extract("section", _HEADER, 1), "block": F.shiftright(F.monotonically_increasing_id(), 10)}))
     in_order = Window.orderBy("file", "start")
     splits = marked.where("line IS NULL").withColumn("since", F.count_if("ended").over(in_order))
     # After an end mark nothing is open until the next header.
     still_open = F.first("section", ignorenulls=True).over(Window.partitionBy("since").orderBy("file", "start"))
     before = saved(splits.withColumn("open", still_open).select("file", "start", F.lag("open").over(in_order).alias("open")).where("open IS NOT NULL"))
-    section = F.when(F.col("carried"), F.coalesce("open", "section")).otherwise(F.col("section"))
-    lines = marked.where("line IS NOT NULL").join(before, ["file", "start"], "left").withColumn("section", section).where("section IS NOT NULL")
-    return lines.select(F.regexp_extract("section", _HEADER, 1).alias("table_name"),
-                        F.split(F.replace(F.regexp_extract("section", _HEADER, 2), F.lit('"')), ", ").alias("columns"), "line")
+    before = before.withColumn("open_table", F.regexp_extract("open", _HEADER, 1))
+    goes_on = F.col("carried") & F.col("open").isNotNull()
+    lines = marked.where("carried IS NOT NULL").join(before, ["file", "start"], "left").withColumns({
+        "section": F.when(goes_on, F.col("open")).otherwise(F.col("section")),
+        "table_name": F.when(goes_on, F.col("open_table")).otherwise(F.col("table_name"))}).where("table_name IS NOT NULL")
+    return lines.select("table_name", F.split(F.replace(F.regexp_extract("section", _HEADER, 2), F.lit('"')), ", ").alias("columns"), "line", "block")
 
 
 def restore_table(lines: DataFrame, table: str, schema: T.StructType) -> DataFrame:
@@ -108,8 +112,12 @@ def restore_table(lines: DataFrame, table: str, schema: T.StructType) -> DataFra
 def restore_dump(spark: SparkSession, path: str, schemas: Mapping[str, T.StructType], folder: str) -> str:
     """Restore the tables that ``schemas`` names into a snapshot folder, which every job can then read."""
     lines = read_dump(spark, path)
+    # A table's lines lie together, so each table reads from its first to its last line only.
+    ends = lines.groupBy("table_name").agg(F.min("block"), F.max("block"))
+    span = {table: (first, last) for table, first, last in ends.where(F.col("table_name").isin(*schemas)).collect()}
     for table, schema in schemas.items():
-        restore_table(lines, table, schema).write.parquet(f"{folder}/{table}.parquet")
+        own = lines.where(F.col("block").between(*span.get(table, (-1, -1))))
+        restore_table(own, table, schema).write.parquet(f"{folder}/{table}.parquet")
     return folder
 
 

@@ -76,3 +76,19 @@ def test_script_in_several_files_keeps_order_and_sets_sequences(spark, tables):
     assert text[4:-2] == [row.line for row in rows.orderBy("position").collect()]
     assert text[-1] == f"SELECT setval('estado_id_seq', {len(ODD) - 1}, true);"
     assert _rows(dump.restore_table(dump.read_dump(spark, path), "estado", schemas.ESTADO)) == _rows(tables["estado"])
+
+
+def test_restored_tables_read_their_own_part_of_the_dump(spark, tables):
+    path, folder = fresh_folder(spark, "dump"), fresh_folder(spark, "restored")
+    # Made-up sections: one table comes twice, with another one between, and one isn't there.
+    people = [row.line for row in dump.data_lines({"usuario": tables["usuario"]}).collect()] * 40
+    text = ["COPY marca (id, nombre) FROM stdin;", "1\tfirst", "\\.", f"COPY usuario ({', '.join(schemas.USUARIO.names)}) FROM stdin;", *people, "\\.",
+            "COPY marca (nombre, id) FROM stdin;", "last\t2", "\\."]
+    spark.createDataFrame([(line,) for line in text], "line string").coalesce(1).write.text(path)
+    dump.restore_dump(spark, path, {name: schemas.TABLES[name] for name in ("usuario", "marca", "estado")}, folder)
+    found = {name: _rows(spark.read.parquet(f"{folder}/{name}.parquet")) for name in ("usuario", "marca", "estado")}
+    assert found == {"usuario": Counter({row: n * 40 for row, n in _rows(tables["usuario"]).items()}), "marca": Counter([(1, "first"), (2, "last")]), "estado": Counter()}
+
+    lines = dump.read_dump(spark, path)
+    assert lines.where("table_name = 'usuario'").select("block").distinct().count() > 1
+    assert "EqualTo(block,1)" in lines.where("block = 1")._jdf.queryExecution().executedPlan().toString()

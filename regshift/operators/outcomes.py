@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regshift.functions.rut import CATCH_ALL_RUT, PLACEHOLDER_TARGET_RUTS, canonical_rut, is_placeholder_owner
-from regshift.operators.joins import skew_join
+from regshift.operators.joins import hot_counts, skew_join
 from regshift.operators.quality import check_references, filter_by_role
 from regshift.operators.reconcile import DEFAULT_MAC_LIMIT
 from regshift.operators.registry import equipped_ruts
@@ -58,9 +58,11 @@ def migrating_devices(checked: DataFrame, owners: DataFrame) -> DataFrame:
 
 def flag_listed(macs: DataFrame, listed: DataFrame) -> DataFrame:
     """MAC rows with ``listed``: whether the allow-list holds exactly that text (never for NULL)."""
-    named = skew_join(macs.where(F.col("mac").isNotNull()), listed.withColumn("listed", F.lit(True)), "mac", "left")
-    named = named.select(*macs.columns, F.coalesce("listed", F.lit(False)).alias("listed"))
-    return named.unionByName(macs.where(F.col("mac").isNull()).withColumn("listed", F.lit(False)))
+    # Rows without a MAC get texts of their own, which spreads them over tasks. The allow-list's MACs end at a comma, so none is equal.
+    text = F.coalesce("mac", F.concat(F.lit(","), F.monotonically_increasing_id().cast("string")))
+    keyed = macs.withColumns({"_has_mac": F.col("mac").isNotNull(), "mac": text})
+    named = skew_join(keyed, listed.withColumn("listed", F.lit(True)), "mac", "left", hot=hot_counts(macs, "mac"))
+    return named.withColumn("mac", F.when(F.col("_has_mac"), F.col("mac"))).select(*macs.columns, F.coalesce("listed", F.lit(False)).alias("listed"))
 
 
 def mac_outcomes(flagged: DataFrame, checked: DataFrame, migrating: DataFrame, limit: int = DEFAULT_MAC_LIMIT) -> DataFrame:
@@ -68,10 +70,11 @@ def mac_outcomes(flagged: DataFrame, checked: DataFrame, migrating: DataFrame, l
 
     A device whose listed MAC rows outnumber ``limit`` is conflicting, and all of them stay behind.
     """
-    serials = checked.groupBy("serial").agg(F.max("known").alias("known"))
-    owned = migrating.select("serial").distinct().withColumn("owned", F.lit(True))
-    counts = flagged.where("listed").groupBy("serial").agg(F.count("*").alias("n_listed"))
-    devices = serials.join(owned, "serial", "left").join(counts, "serial", "left")
+    # What the three tables say of a serial is gathered in one shuffle.
+    facts = checked.select("serial", "known") \
+        .unionByName(migrating.select("serial", F.lit(True).alias("owned")), allowMissingColumns=True) \
+        .unionByName(flagged.where("listed").select("serial", F.lit(1).alias("n_listed")), allowMissingColumns=True)
+    devices = facts.groupBy("serial").agg(F.max("known").alias("known"), F.max("owned").alias("owned"), F.sum("n_listed").alias("n_listed"))
     outcome = (
         F.when(F.col("known").isNull(), NO_DEVICE)
         .when(~F.col("known"), UNKNOWN_REFERENCE)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from regshift import schemas
 from regshift.operators import outcomes
 from regshift.plans import outcomes as jobs
 from regshift.plans import target
-from tests.conftest import assert_same
+from tests.conftest import assert_same, rows_of
 
 CASES = [
     (jobs.mac_migration_outcome, jobs.MAC_MIGRATION_OUTCOME_SQL, ["mac", "serial", "id_tipo_int", "outcome"]),
@@ -52,3 +54,22 @@ def test_each_outcome_once(spark):
     assert of(owners) == want
     want[8] = ("lent", "m1", "migrated")
     assert of(outcomes.with_catch_all(owners)) == want
+
+
+def test_rows_without_a_mac_are_flagged_in_one_scan(spark, tmp_path):
+    # Made-up rows: NULL and odd texts on both sides, and a row that comes twice.
+    rows = [(None, "a", 1), (None, "a", 1), (None, None, None), ("m1", "a", 1), ("m1", "a", 1), ("", "b", 2), (",0", "b", 2), ("M1", "b", None)]
+    spark.createDataFrame(rows, schemas.MACS).write.parquet(f"{tmp_path}/macs")
+    flagged = outcomes.flag_listed(spark.read.parquet(f"{tmp_path}/macs"), spark.createDataFrame([("m1",), ("",), (None,)], "mac string"))
+    assert flagged.columns == [*schemas.MACS.names, "listed"]
+    assert rows_of(flagged) == Counter((*row, row[0] in ("m1", "")) for row in rows)
+    assert flagged._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("parquet") == 1
+
+
+def test_facts_of_serials_need_one_join(spark):
+    # Made-up tables with missing, repeated and unmatched serials.
+    flagged = spark.createDataFrame([("m", None, 1, True), ("m", "a", 1, True), ("m", "a", 1, False), ("m", "z", 1, True)], "mac string, serial string, id_tipo_int long, listed boolean")
+    checked = spark.createDataFrame([("a", False), ("a", True), (None, True)], "serial string, known boolean")
+    found = outcomes.mac_outcomes(flagged, checked, spark.createDataFrame([("a",), ("a",)], "serial string"))
+    assert sorted(row.outcome for row in found.collect()) == ["migrated", "no_device", "no_device", "unlisted"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
